@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.functions.text import all_ids, is_id_text, parse_id, parse_id_list, split_fields
+from kith.functions.text import is_id_text
 from kith.sources.text import read_lines
 
 PARSED = "parsed"
@@ -24,28 +24,53 @@ REJECTED = "rejected"
 ADJACENCY_SCHEMA = "user_id bigint, friends array<bigint>"
 
 
+# An id text that may exceed the 64-bit range: 19 or more digits after any
+# leading zeros.  Only such rows need the exact (slower) per-item range check.
+MAYBE_TOO_LONG = r"(^|,)0*[1-9][0-9]{18,}(,|$)"
+ID_LIST = r"^[0-9]+(,[0-9]+)*$"
+
+
 def classify_adjacency_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Every input line with its status and, when parsed, the typed row.
 
     Columns: line, status (parsed / skipped / rejected), user_id, friends.
-    Everything is a per-row expression, so this is a narrow map that keeps the
-    input partitioning and runs inside generated code (``get`` instead of
-    ``[]`` avoids ANSI index errors on short lines).
+    The work is a few cheap string functions per row (strip trailing
+    separators, count tabs, cut at the tab, one regular expression per
+    field), staged so each is computed once; it is a narrow map that keeps
+    the input partitioning.  Only lines holding a 19-digit or longer id pay
+    for an exact range check of every item.
     """
-    line = F.col(column)
-    fields = split_fields(line, "\t")
-    owner = F.get(fields, 0)
-    listed = F.get(fields, 1)
-    items = split_fields(listed, ",")
-    listed_stripped = F.regexp_replace(listed, ",+$", "")
-    two_fields = F.coalesce(F.size(fields) == 2, F.lit(False))
-    good = two_fields & is_id_text(owner) & all_ids(items, listed_stripped)
-    status = F.when(~two_fields, F.lit(SKIPPED)).when(good, F.lit(PARSED)).otherwise(F.lit(REJECTED))
-    return lines.select(
-        line.alias("line"),
-        status.alias("status"),
-        F.when(good, parse_id(owner)).alias("user_id"),
-        F.when(good, parse_id_list(items)).alias("friends"),
+    stripped = lines.select(
+        F.col(column).alias("line"), F.regexp_replace(F.col(column), "\t+$", "").alias("_s")
+    )
+    cut = stripped.select(
+        "line",
+        (F.length("_s") - F.length(F.regexp_replace("_s", "\t", ""))).alias("_tabs"),
+        F.substring_index("_s", "\t", 1).alias("_owner"),
+        F.regexp_replace(F.substring_index("_s", "\t", -1), ",+$", "").alias("_list"),
+    )
+    two_fields = F.coalesce(F.col("_tabs") == 1, F.lit(False))
+    items = F.split("_list", ",")
+    exact_range = F.size(F.array_compact(items.try_cast("array<bigint>"))) == F.size(items)
+    in_range = F.when(F.col("_list").rlike(MAYBE_TOO_LONG), exact_range).otherwise(F.lit(True))
+    good = (
+        two_fields
+        & is_id_text("_owner")
+        & (F.col("_list").rlike(ID_LIST) | (F.col("_list") == ""))
+        & in_range
+    )
+    checked = cut.select("line", two_fields.alias("_two"), good.alias("_good"), "_owner", "_list")
+    friends = F.when(F.col("_list") == "", F.array().cast("array<bigint>")).otherwise(
+        F.split("_list", ",").try_cast("array<bigint>")
+    )
+    return checked.select(
+        "line",
+        F.when(~F.col("_two"), F.lit(SKIPPED))
+        .when(F.col("_good"), F.lit(PARSED))
+        .otherwise(F.lit(REJECTED))
+        .alias("status"),
+        F.when(F.col("_good"), F.col("_owner").try_cast("bigint")).alias("user_id"),
+        F.when(F.col("_good"), friends).alias("friends"),
     )
 
 
