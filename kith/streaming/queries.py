@@ -69,7 +69,7 @@ def stream_top_businesses(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _paths(spark, "dedup-reviews")
     rev_stream.start_dedup_reviews(_reviews(spark, folder), out, ckpt, available_now=True).awaitTermination()
-    return _read(spark, out, rev_stream.REVIEW_SCHEMA)
+    return _read(spark, out, rev_stream.REVIEW_SCHEMA + ", batch_id int").drop("batch_id")
 
 
 def stream_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:

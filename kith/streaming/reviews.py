@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kith.functions.places import DEFAULT_PLACE, in_place
 from kith.functions.ratings import parse_stars
@@ -124,51 +123,32 @@ def start_top_businesses(
     return _start(counts, "complete", write, checkpoint, available_now)
 
 
-DEDUP_OUTPUT_SCHEMA = REVIEW_SCHEMA
-DEDUP_STATE_SCHEMA = "seen boolean"
-
-
 def start_dedup_reviews(
     reviews: DataFrame, output: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Pass each review id through once: its earliest delivery, never again.
 
-    Seen ids live in the streaming state store (checkpointed with the query),
-    so they survive restarts; within a batch the earliest loaded_at wins.
-    Output rows are appended by the file sink, which commits each batch once.
+    A streaming aggregation keeps, per review id, the earliest delivery and
+    the first and last micro-batch times it was seen (``current_timestamp``
+    is the batch time, restored when a batch is replayed).  In update mode a
+    batch outputs the ids it touched; those first seen in this very batch are
+    new and are written under the batch's own folder, so a replay rewrites
+    the same rows instead of adding them.  The state lives in the checkpointed
+    state store, so seen ids survive restarts.
     """
     columns = list(REVIEW_COLUMNS)
-
-    # Defined here so it is shipped to the Python workers by value.
-    def first_delivery(key, batches, state: GroupState):
-        import pandas as pd
-
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        state.update((True,))
-        if len(rows) > 1:
-            rows = rows.iloc[[int(rows["loaded_at"].to_numpy().argmin())]]
-        yield rows[columns]
-
-    firsts = reviews.groupBy("review_id").applyInPandasWithState(
-        first_delivery,
-        outputStructType=DEDUP_OUTPUT_SCHEMA,
-        stateStructType=DEDUP_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    stamped = reviews.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy("review_id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("loaded_at")).alias("row"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
     )
-    writer = (
-        firsts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("row.*")
+        new.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(seen, "update", write, checkpoint, available_now)
 
 
 def start_latest_reviews(
