@@ -110,14 +110,16 @@ def duplicate_review_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_businesses_join_first(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The k most-reviewed listed businesses with address and categories.
+def most_reviewed_listed(reviews: DataFrame, venues: DataFrame, k: int = 10) -> DataFrame:
+    """The k most-reviewed businesses among those listed, with their details.
 
-    Counts are taken over all reviews first, then joined to the distinct
-    venue rows; an id with two venue versions takes two slots.
+    Counts are taken over all reviews first (combined map-side, so a venue
+    with a large share of reviews costs one partial count per task), then
+    joined to the distinct venue rows; an id with two venue versions takes
+    two slots.
     """
-    counts = _review_counts(spark, folder).withColumnRenamed("reviews", "number_rated")
-    joined = inputs.venues(spark, folder).distinct().join(counts, "business_id")
+    counts = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("number_rated"))
+    joined = venues.distinct().join(counts, "business_id")
     order = [
         F.col("number_rated").desc(), F.col("business_id"),
         F.col("full_address").asc_nulls_first(), F.col("categories").asc_nulls_first(),
@@ -125,26 +127,23 @@ def top_businesses_join_first(spark: SparkSession, folder: str, k: int = 10) ->
     return top_k(joined, k, *order).select("business_id", "number_rated", "full_address", "categories")
 
 
-def top_businesses_limit_first(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def most_rated_then_listed(reviews: DataFrame, venues: DataFrame, k: int = 10) -> DataFrame:
     """The k ids with the most non-null ratings, then their venue rows.
 
     The limit comes before the join: an unlisted id keeps its slot and is
-    lost in the join, and every venue version of a kept id is returned.
+    lost in the join, and every venue version of a kept id is returned.  The
+    k-row side has a fixed size, so it is broadcast.
     """
-    rated = (
-        inputs.reviews(spark, folder, "business_id", "stars")
-        .groupBy("business_id")
-        .agg(F.count("stars").alias("number_rated"))
-    )
+    rated = reviews.groupBy("business_id").agg(F.count("stars").alias("number_rated"))
     best = top_k(rated, k, F.col("number_rated").desc(), F.col("business_id"))
-    joined = inputs.venues(spark, folder).join(F.broadcast(best), "business_id").distinct()
+    joined = venues.join(F.broadcast(best), "business_id").distinct()
     return joined.orderBy(
         F.col("number_rated").desc(), "business_id",
         F.col("full_address").asc_nulls_first(), F.col("categories").asc_nulls_first(),
     ).select("business_id", "full_address", "categories", "number_rated")
 
 
-def user_rating_in_place(spark: SparkSession, folder: str, place: str = DEFAULT_PLACE) -> DataFrame:
+def mean_rating_in_place(reviews: DataFrame, venues: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame:
     """Each reviewer's mean stars over reviews of businesses in ``place``.
 
     Every matching venue row joins every review of its id (a repeated venue
@@ -153,11 +152,13 @@ def user_rating_in_place(spark: SparkSession, folder: str, place: str = DEFAULT_
     place filter and adaptive execution broadcasts it when its measured size
     allows, otherwise the join shuffles and splits a skewed business.
     """
-    rated = _rated(spark, folder, "user_id").where(F.col("user_id").isNotNull())
+    rated = reviews.select("business_id", "user_id", parse_stars("stars").alias("r")).where(
+        F.col("r").isNotNull() & F.col("user_id").isNotNull()
+    )
     partial = rated.groupBy("business_id", "user_id").agg(
         F.sum("r").alias("total"), F.count(F.lit(1)).alias("n")
     )
-    places = _place_venues(spark, folder, place).select("business_id")
+    places = venues.where(in_place("full_address", place)).select("business_id")
     return (
         partial.join(places, "business_id")
         .groupBy("user_id")
@@ -165,17 +166,13 @@ def user_rating_in_place(spark: SparkSession, folder: str, place: str = DEFAULT_
     )
 
 
-def user_rating_in_place_sql(
-    spark: SparkSession, folder: str, place: str = DEFAULT_PLACE,
+def mean_rating_in_place_sql(
+    spark: SparkSession, reviews: DataFrame, venues: DataFrame, place: str = DEFAULT_PLACE,
     businesses_view: str = "businesses", reviews_view: str = "reviews",
 ) -> DataFrame:
-    """The same means as :func:`user_rating_in_place`, through named views and SQL.
-
-    The venue and review tables are registered as temporary views and the
-    place is passed as a named query parameter.
-    """
-    inputs.venues(spark, folder).createOrReplaceTempView(businesses_view)
-    inputs.reviews(spark, folder).createOrReplaceTempView(reviews_view)
+    """The same means through named views and SQL, the place a query parameter."""
+    venues.createOrReplaceTempView(businesses_view)
+    reviews.createOrReplaceTempView(reviews_view)
     sql = USER_RATING_IN_PLACE_SQL
     if businesses_view != "businesses" or reviews_view != "reviews":
         sql = sql.replace("FROM businesses", f"FROM {businesses_view}").replace(
@@ -184,6 +181,30 @@ def user_rating_in_place_sql(
     return spark.sql(sql, args={"place": place})
 
 
+def top_businesses_join_first(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most-reviewed listed businesses with address and categories."""
+    return most_reviewed_listed(inputs.reviews(spark, folder, "business_id"), inputs.venues(spark, folder), k)
+
+
+def top_businesses_limit_first(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k ids with the most non-null ratings, then their venue rows."""
+    return most_rated_then_listed(
+        inputs.reviews(spark, folder, "business_id", "stars"), inputs.venues(spark, folder), k
+    )
+
+
+def user_rating_in_place(spark: SparkSession, folder: str, place: str = DEFAULT_PLACE) -> DataFrame:
+    """Each reviewer's mean stars over reviews of businesses in ``place``."""
+    return mean_rating_in_place(
+        inputs.reviews(spark, folder, "business_id", "user_id", "stars"), inputs.venues(spark, folder), place
+    )
+
+
+def user_rating_in_place_sql(spark: SparkSession, folder: str, place: str = DEFAULT_PLACE) -> DataFrame:
+    """Each reviewer's mean stars in ``place``, through named views and SQL."""
+    return mean_rating_in_place_sql(spark, inputs.reviews(spark, folder), inputs.venues(spark, folder), place)
+
+
 def place_business_ratings(spark: SparkSession, folder: str, place: str = DEFAULT_PLACE) -> DataFrame:
     """Mean stars of each business in ``place``, each business counted once."""
     per_business = _rated(spark, folder).groupBy("business_id").agg(
