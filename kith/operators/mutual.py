@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.operators.graph import triangle_edges, triangles, undirected_edges
+from kith.session import cut_lineage
 
 PAIR = ["user1", "user2"]
 
@@ -88,7 +89,21 @@ def _lookup(filings: DataFrame, counts: DataFrame, at: str, name: str) -> DataFr
 def _candidates(adjacency: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(user1, user2, x)``: third vertices of triangles on the given pairs."""
     tri = triangle_edges(triangles(undirected_edges(adjacency)))
-    return tri.join(pairs, PAIR, "left_semi").select(*PAIR, F.col("other").alias("x"))
+    return cut_lineage(tri.join(pairs, PAIR, "left_semi").select(*PAIR, F.col("other").alias("x")))
+
+
+def _prepared(adjacency: DataFrame):
+    """Lists, per-list value counts, filings and per-pair stats, materialised.
+
+    These feed several branches of each count; writing them once to the
+    shared checkpoint folder keeps every later plan a short scan, and a lost
+    executor re-reads them instead of recomputing from the raw lines.
+    """
+    lists = cut_lineage(_lists(adjacency))
+    counts = cut_lineage(_value_counts(lists))
+    filings = cut_lineage(_filings(lists))
+    stats = cut_lineage(_pair_stats(filings))
+    return lists, counts, filings, stats
 
 
 def _candidate_counts(candidates: DataFrame, filings: DataFrame, counts: DataFrame) -> DataFrame:
@@ -127,10 +142,7 @@ def _single_owner_intersections(filings: DataFrame, counts: DataFrame, pairs: Da
 
 def mutual_counts_all(adjacency: DataFrame) -> DataFrame:
     """``(user1, user2, count)``: one row per pair with a filed list."""
-    lists = _lists(adjacency)
-    counts = _value_counts(lists)
-    filings = _filings(lists)
-    stats = _pair_stats(filings)
+    lists, counts, filings, stats = _prepared(adjacency)
 
     one_list = stats.where(F.col("k") == 1).select(*PAIR, F.col("n").cast("bigint").alias("count"))
 
@@ -153,10 +165,7 @@ def mutual_counts_all(adjacency: DataFrame) -> DataFrame:
 
 def mutual_counts_paired(adjacency: DataFrame) -> DataFrame:
     """``(user1, user2, count)``: distinct counts over two different filed lists."""
-    lists = _lists(adjacency)
-    counts = _value_counts(lists)
-    filings = _filings(lists)
-    stats = _pair_stats(filings)
+    lists, counts, filings, stats = _prepared(adjacency)
 
     # Two lists from different ends: A filed by user1, B filed by user2.
     both = stats.where((F.col("k") > 1) & F.col("two_owners")).select(*PAIR)
