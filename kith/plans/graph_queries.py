@@ -259,3 +259,13 @@ def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def label_propagation_communities(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
     """Community label of every vertex by synchronous label propagation."""
     return iterative.label_propagation(inputs.graph_edges(spark, folder), rounds=rounds)
+
+
+def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored friend lines, one row per line, as a single ``line`` column."""
+    return inputs.friend_lines(spark, folder)
+
+
+def read_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Member profiles as ``(user_id, firstname, lastname, address)``."""
+    return inputs.members(spark, folder)

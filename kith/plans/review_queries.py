@@ -349,3 +349,8 @@ def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
         F.min("posted_at").alias("first_posted"),
         F.max("posted_at").alias("last_posted"),
     )
+
+
+def read_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue records as ``(business_id, full_address, categories)``, all text."""
+    return inputs.venues(spark, folder)
