@@ -47,6 +47,7 @@ def test_mutual_friend_jobs_on_text(spark, scratch):
 
 def test_review_jobs_on_text(spark, scratch):
     businesses = os.path.join(scratch, "b.txt")
+    # invented venues and reviews for the test
     _write_text(businesses, [
         "b1::1 Oak StPalo Alto, CA 94301::List(Food, Bakeries)",
         "b1::1 Oak StPalo Alto, CA 94301::List(Food, Bakeries)",
