@@ -140,23 +140,22 @@ def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         seen = (
             directed.join(est.select(F.col("user_id").alias("src"), F.col("core").alias("nc")), "src")
             .join(est.select(F.col("user_id").alias("dst"), F.col("core").alias("own")), "dst")
-            .select(F.col("dst").alias("user_id"), F.least("nc", "own").alias("s"))
+            .select(F.col("dst").alias("user_id"), F.least("nc", "own").alias("s"), "own")
             .groupBy("user_id", "s")
-            .agg(F.count(F.lit(1)).alias("c"))
+            .agg(F.count(F.lit(1)).alias("c"), F.first("own").alias("own"))
         )
         h = (
             seen.withColumn("at_least", F.sum("c").over(by_value))
             .groupBy("user_id")
-            .agg(F.max(F.least(F.col("s"), F.col("at_least"))).alias("core"))
+            .agg(F.max(F.least(F.col("s"), F.col("at_least"))).alias("core"), F.first("own").alias("own"))
         )
-        new_est = cut_lineage(h.select("user_id", F.col("core").cast("int").alias("core")))
-        changed = (
-            new_est.join(est.withColumnRenamed("core", "old"), "user_id")
-            .where(F.col("core") != F.col("old"))
-            .limit(1)
-            .count()
+        # The round's result carries its own change flag, so convergence is
+        # checked by scanning the checkpoint rather than joining two rounds.
+        new_est = cut_lineage(
+            h.select("user_id", F.col("core").cast("int").alias("core"), (F.col("core") != F.col("own")).alias("changed"))
         )
-        est = new_est
+        changed = new_est.where("changed").limit(1).count()
+        est = new_est.select("user_id", "core")
         if changed == 0:
             break
     return est.select("user_id", F.col("core").cast("int").alias("core"))
