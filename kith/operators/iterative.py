@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.operators.graph import both_directions, vertex_degrees
-from kith.session import cut_lineage
+from kith.session import Rounds, cut_lineage
 
 
 def _partitions(df: DataFrame) -> int:
@@ -31,39 +31,44 @@ def adjacency_by_source(edges: DataFrame) -> DataFrame:
     return cut_lineage(directed.repartition(_partitions(edges), "src"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(user_id, component)`` with the component's smallest id as its label.
 
-    Min-label propagation plus pointer jumping (each vertex adopts its label's
-    label), which collapses long chains in a logarithmic number of rounds.
+    Alternates two steps until the edges form stars around the smallest ids:
+    each vertex hands its larger neighbours, then its smaller ones and itself, to
+    the smallest vertex it knows.  Every component keeps its connections
+    throughout, and long chains collapse in a logarithmic number of rounds.  A
+    round's minima are combined map-side, so a hub's neighbours never have to
+    meet in one task.
     """
-    directed = adjacency_by_source(edges)
-    labels = cut_lineage(
-        directed.select(F.col("src").alias("user_id")).distinct().withColumn("label", F.col("user_id"))
+    rounds = Rounds(edges.sparkSession, "components")
+    links = rounds.keep(
+        edges.select(F.greatest("user1", "user2").alias("user_id"), F.least("user1", "user2").alias("root"))
+        .where("user_id != root")
+        .distinct()
     )
-    for _ in range(max_rounds):
-        from_neighbours = (
-            directed.join(labels.withColumnRenamed("user_id", "src"), "src")
-            .groupBy(F.col("dst").alias("user_id"))
-            .agg(F.min("label").alias("seen"))
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("root").alias("user_id"), F.col("user_id").alias("root")))
+        lowest = both.groupBy("user_id").agg(F.least(F.min("root"), F.col("user_id")).alias("low"))
+        larger = both.where("root > user_id").join(lowest, "user_id")
+        links = rounds.keep(
+            larger.select(F.col("root").alias("user_id"), F.col("low").alias("root")).distinct()
         )
-        spread = labels.join(from_neighbours, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("seen", "label")).alias("label")
-        )
-        jumped = spread.alias("v").join(
-            spread.select(F.col("user_id").alias("label"), F.col("label").alias("up")), "label", "left"
-        ).select("user_id", F.least("label", F.coalesce("up", "label")).alias("label"))
-        new_labels = cut_lineage(jumped)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "user_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        lowest = links.groupBy("user_id").agg(F.min("root").alias("low"))
+        smaller = links.join(lowest, "user_id")
+        links = rounds.keep(
+            smaller.select(F.col("root").alias("user_id"), F.col("low").alias("root"))
+            .where("user_id != root")
+            .unionByName(lowest.select("user_id", F.col("low").alias("root")))
+            .distinct()
         )
-        labels = new_labels
-        if changed == 0:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("user_id", "root"))).first()
+        if now == before:
             break
-    return labels.select("user_id", F.col("label").alias("component"))
+        before = now
+    roots = links.select(F.col("root").alias("user_id"), "root").distinct()
+    return links.unionByName(roots).select("user_id", F.col("root").alias("component"))
 
 
 def bfs_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:

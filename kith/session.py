@@ -52,3 +52,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Rounds:
+    """Keeps the state of an iterative job, and only of its latest rounds.
+
+    ``keep`` writes a round's rows as a table in the shared work folder and
+    reads them back, so the plan stays short and a lost executor's part is read
+    again.  The table of the round before last is deleted, as nothing reads it
+    any more; the last round's table stays for the result.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.made = spark, name, []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(self.spark, self.name)
+        df.write.parquet(path)
+        self.made.append(path)
+        if len(self.made) > 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.made.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
@@ -10,7 +10,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, *columns: str | Column) -> DataFrame:
     """Read table ``name`` from ``folder``, keeping only ``columns`` if given.
 
     Selecting the columns right at the scan lets the Parquet reader prune the
