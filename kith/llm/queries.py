@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, minhash, simhash, toxicity
+from kith.llm import bpe, minhash, pii, simhash, toxicity
 from kith.sources.tables import read_table
 
 
@@ -67,3 +67,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents", "doc_id", "text")
     groups = simhash.near_duplicate_groups(documents, "doc_id", "text", words_per_shingle=4, max_bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where entities and disclosing words are."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    found = pii.find_spans(documents, "doc_id", "text")
+    rows = documents.select("doc_id", pii.row_key("doc_id", "text").alias("row_key")).join(found, "row_key", "left")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["kind"] == kind)), F.lit(0)).cast("long")
+    terms = F.transform("terms", lambda s: s.withField("kind", F.lit("term")))
+    return rows.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(F.coalesce(listed(F.col("spans")), F.lit("")).cast("binary"), 256).alias("base_sha256"),
+        F.coalesce(listed(F.concat("spans", terms)), F.lit("")).alias("spans"),
+    )
