@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, minhash, pii, simhash, toxicity
+from kith.llm import bpe, minhash, mixing, pii, simhash, toxicity
 from kith.sources.tables import read_table
 
 
@@ -83,3 +83,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.coalesce(listed(F.col("spans")), F.lit("")).cast("binary"), 256).alias("base_sha256"),
         F.coalesce(listed(F.concat("spans", terms)), F.lit("")).alias("spans"),
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being kept for the wanted mixture, and whether it is."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text", "source", "lang")
+    return mixing.calibrated(documents).select(
+        "document.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
+    )
