@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, minhash, mixing, pii, simhash, toxicity
+from kith.llm import bpe, html_text, minhash, mixing, pii, simhash, topk, toxicity
 from kith.sources.tables import read_table
 
 
@@ -91,3 +91,17 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.calibrated(documents).select(
         "document.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled"
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty vectors with the highest inner product for every twentieth vector."""
+    vectors = read_table(
+        spark, folder, "embeddings", "vec_id", topk.whole_components(F.col("embedding")).alias("components"),
+        (F.col("vec_id") % 20 == 0).alias("is_query"),
+    )
+    return topk.nearest(vectors, k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, with its layout."""
+    return read_table(spark, folder, "pages", "page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
