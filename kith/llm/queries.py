@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, html_text, minhash, mixing, pii, simhash, topk, toxicity
+from kith.llm import bpe, html_text, language_model, minhash, mixing, pii, simhash, topk, toxicity
 from kith.sources.tables import read_table
 
 
@@ -105,3 +105,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, with its layout."""
     return read_table(spark, folder, "pages", "page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model that has not seen a seventh of them."""
+    held_out = F.coalesce(_hash_remainder("doc_id", 7) == 2, F.lit(False))
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    model = language_model.fit(documents.where(~held_out).select("text"))
+    return language_model.score(model, documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity",
+    )
