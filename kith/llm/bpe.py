@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Merged words kept per Python worker before the cache starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 # Larger than any leaf of the tree (rank * 2**32 + position).
 _NO_PAIR = 1 << 62
