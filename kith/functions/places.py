@@ -37,4 +37,4 @@ def category_list(categories: Column | str) -> Column:
 def zip_code(address: Column | str) -> Column:
     """The last five characters when they are digits preceded by a space."""
     a = F.col(address) if isinstance(address, str) else address
-    return F.when(a.rlike(r" [0-9]{5}$"), F.substring(a, -5, 5))
+    return F.when(a.rlike(r" [0-9]{5}\z"), F.substring(a, -5, 5))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # An id is one or more ASCII digits (leading zeros allowed) whose value fits
 # in a signed 64-bit integer.
-ID_TEXT = r"^[0-9]+$"
+ID_TEXT = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +29,7 @@ def split_fields(text: Column | str, sep: str) -> Column:
     """
     s = _col(text)
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(s, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(s, rf"(?:{pattern})+\z", "")
     return (
         F.when(s.isNull(), F.lit(None))
         .when((stripped == "") & (s != ""), F.array().cast("array<string>"))
@@ -66,5 +66,5 @@ def all_ids(items: Column | str, joined: Column | str, sep: str = ",") -> Column
     """
     j = _col(joined)
     ids = parse_id_list(items)
-    digits = j.rlike("^[0-9]+(" + re.escape(sep) + "[0-9]+)*$") | (j == "")
+    digits = j.rlike("^[0-9]+(" + re.escape(sep) + r"[0-9]+)*\z") | (j == "")
     return digits & (F.size(F.array_compact(ids)) == F.size(_col(items)))

@@ -1,11 +1,10 @@
 """Iterative algorithms over the friend graph G.
 
-Each round is a join of the edge table with per-vertex state followed by an
-aggregation.  The edge table is hash-partitioned by source vertex and
-checkpointed once, so later rounds shuffle only the (much smaller) state.
-State is checkpointed every round into the shared checkpoint folder, which
-keeps the plan from growing and lets a lost executor's work be re-read
-instead of recomputed from the first round.
+A round joins the edges with the state of their ends and reduces the result by
+vertex.  Once the state is too large to broadcast, each round shuffles the edges
+once.  Rounds go on until nothing changes any more.  Each round's state is written
+to the shared work folder, which keeps the plan short and lets a lost executor's
+part be read again; earlier rounds' files are deleted.
 
 Per-vertex reductions are plain aggregates (min, sum, max of a struct), which
 Spark combines map-side, so a hub vertex never gathers its neighbourhood in
@@ -17,18 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kith.operators.graph import both_directions, vertex_degrees
+from kith.operators.graph import both_directions, edge_common_counts, vertex_degrees
 from kith.session import Rounds, cut_lineage
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def adjacency_by_source(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, partitioned by ``src`` and materialised."""
-    directed = both_directions(edges)
-    return cut_lineage(directed.repartition(_partitions(edges), "src"))
+def directed_edges(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge as ``(src, dst)``, materialised."""
+    return cut_lineage(both_directions(edges))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,13 +65,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(roots).select("user_id", F.col("root").alias("component"))
 
 
-def bfs_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: int) -> DataFrame:
     """``(user_id, hops)``: shortest-path length from ``source`` to each reachable vertex."""
-    directed = adjacency_by_source(edges)
+    directed, rounds, fronts = directed_edges(edges), Rounds(edges.sparkSession, "hops"), Rounds(edges.sparkSession, "front")
     start = directed.where(F.col("src") == F.lit(source)).select(F.col("src").alias("user_id")).limit(1)
-    visited = cut_lineage(start.withColumn("hops", F.lit(0)))
-    frontier = visited
-    for depth in range(1, max_rounds + 1):
+    visited = rounds.keep(start.withColumn("hops", F.lit(0)))
+    frontier, depth = visited, 0
+    while not frontier.isEmpty():
+        depth += 1
         reached = (
             directed.join(frontier.select(F.col("user_id").alias("src")), "src")
             .select(F.col("dst").alias("user_id"))
@@ -85,16 +80,13 @@ def bfs_hops(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFra
             .join(visited, "user_id", "left_anti")
             .withColumn("hops", F.lit(depth))
         )
-        frontier = cut_lineage(reached)
-        if frontier.limit(1).count() == 0:
-            break
-        visited = cut_lineage(visited.unionByName(frontier))
-    return visited.select("user_id", F.col("hops").cast("int").alias("hops"))
+        frontier = fronts.keep(reached)
+        visited = rounds.keep(visited.unionByName(frontier))
+    return visited
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_rounds: int = 500,
-    check_every: int = 5,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, check_every: int = 5
 ) -> DataFrame:
     """``(user_id, rank)``: stationary PageRank of G, ranks summing to 1.
 
@@ -102,99 +94,98 @@ def pagerank(
     iteration stops when the largest change of a rank, relative to the rank,
     falls below ``tolerance`` (checked every ``check_every`` rounds).
     """
-    directed = adjacency_by_source(edges)
+    directed = directed_edges(edges)
     deg = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = deg.count()
     out = cut_lineage(directed.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
     ranks = cut_lineage(deg.select(F.col("src").alias("user_id"), F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        nxt = (
-            out.join(ranks.withColumnRenamed("user_id", "src"), "src")
-            .groupBy(F.col("dst").alias("user_id"))
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("w"))).alias("rank"))
-        )
-        nxt = cut_lineage(nxt)
-        if round_no % check_every == 0:
-            delta = (
-                nxt.join(ranks.withColumnRenamed("rank", "old"), "user_id")
-                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))
-                .first()["d"]
+    rounds, delta = Rounds(edges.sparkSession, "ranks"), 1.0
+    while delta >= tolerance:
+        for _ in range(check_every):
+            before = ranks
+            ranks = rounds.keep(
+                out.join(before.withColumnRenamed("user_id", "src"), "src")
+                .groupBy(F.col("dst").alias("user_id"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("w"))).alias("rank"))
             )
-            ranks = nxt
-            if delta is not None and delta < tolerance:
-                break
-        else:
-            ranks = nxt
+        change = F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
+        delta = ranks.join(before.withColumnRenamed("rank", "old"), "user_id").agg(change).first()[0] or 0.0
     return ranks
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """``(user_id, core)``: the k-core number of every vertex.
 
     Each vertex starts at its degree and repeatedly lowers its estimate to the
     h-index of its neighbours' estimates (capped by its own); the fixed point
     is the core number.  Neighbour values are first counted per
-    (vertex, capped value) -- an aggregate combined map-side -- so a vertex
-    sees at most as many distinct values as its estimate, not its degree.
+    (vertex, value) -- an aggregate combined map-side -- so a vertex sees the
+    distinct values around it, not each neighbour.
     """
-    directed = adjacency_by_source(edges)
-    est = cut_lineage(vertex_degrees(edges).select("user_id", F.col("degree").alias("core")))
-    by_value = Window.partitionBy("user_id").orderBy(F.col("s").desc())
-    for _ in range(max_rounds):
-        seen = (
-            directed.join(est.select(F.col("user_id").alias("src"), F.col("core").alias("nc")), "src")
-            .join(est.select(F.col("user_id").alias("dst"), F.col("core").alias("own")), "dst")
-            .select(F.col("dst").alias("user_id"), F.least("nc", "own").alias("s"), "own")
-            .groupBy("user_id", "s")
-            .agg(F.count(F.lit(1)).alias("c"), F.first("own").alias("own"))
-        )
-        h = (
-            seen.withColumn("at_least", F.sum("c").over(by_value))
-            .groupBy("user_id")
-            .agg(F.max(F.least(F.col("s"), F.col("at_least"))).alias("core"), F.first("own").alias("own"))
+    directed, rounds = directed_edges(edges), Rounds(edges.sparkSession, "cores")
+    est = rounds.keep(vertex_degrees(edges).select("user_id", F.col("degree").cast("int").alias("core"), F.lit(True).alias("changed")))
+    by_value = Window.partitionBy("user_id").orderBy(F.col("value").desc())
+    while not est.where("changed").isEmpty():
+        around = (
+            directed.join(est.select(F.col("user_id").alias("src"), F.col("core").alias("value")), "src")
+            .groupBy(F.col("dst").alias("user_id"), "value")
+            .agg(F.count(F.lit(1)).alias("c"))
         )
-        # The round's result carries its own change flag, so convergence is
-        # checked by scanning the checkpoint rather than joining two rounds.
-        new_est = cut_lineage(
-            h.select("user_id", F.col("core").cast("int").alias("core"), (F.col("core") != F.col("own")).alias("changed"))
+        reached = around.withColumn("at_least", F.sum("c").over(by_value))
+        h = reached.groupBy("user_id").agg(F.max(F.least("value", "at_least")).cast("int").alias("h"))
+        est = rounds.keep(
+            est.join(h, "user_id").select("user_id", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("changed"))
         )
-        changed = new_est.where("changed").limit(1).count()
-        est = new_est.select("user_id", "core")
-        if changed == 0:
-            break
-    return est.select("user_id", F.col("core").cast("int").alias("core"))
+    return est.select("user_id", "core")
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """``(user_id, community)`` by synchronous label propagation.
+# Rounds after which label propagation gives up; groups settle within some tens.
+MOST_LABEL_ROUNDS = 500
 
-    Every vertex starts with its own id and, each round, adopts the label most
-    common among its neighbours (ties to the smaller label).  The most common
-    label is found with two aggregates -- counts per (vertex, label), then the
-    max of (count, -label) per vertex -- both combined map-side.
+
+def label_propagation(edges: DataFrame) -> DataFrame:
+    """``(user_id, community)`` by label propagation until no vertex wants to move.
+
+    A vertex adopts the label with the most weight among its neighbours.  A
+    neighbour weighs as much as the two share friends, relative to all friends they
+    have, so a hub that knows everyone has next to no say.  A vertex keeps its label
+    unless another has more weight, and ties between others go by a hash of the
+    label.  In each round a random half of the vertices moves, as neighbours that
+    move at once could swap labels for ever.
     """
-    directed = adjacency_by_source(edges)
-    labels = cut_lineage(
-        directed.select(F.col("src").alias("user_id")).distinct().withColumn("label", F.col("user_id"))
+    degrees = vertex_degrees(edges)
+    ends = [degrees.select(F.col("user_id").alias(f"user{i}"), F.col("degree").alias(f"d{i}")) for i in (1, 2)]
+    alike = (F.col("common") + 1) / (F.col("d1") + F.col("d2") - F.col("common"))
+    # Whole-number weights make sums, and with them ties, independent of their order.
+    weighted = edge_common_counts(edges).join(ends[0], "user1").join(ends[1], "user2").select(
+        "user1", "user2", F.ceil(alike * 1_000_000).alias("weight")
+    )
+    links = cut_lineage(
+        weighted.select(F.col("user1").alias("src"), F.col("user2").alias("dst"), "weight").unionByName(
+            weighted.select(F.col("user2").alias("src"), F.col("user1").alias("dst"), "weight")
+        )
     )
-    for _ in range(rounds):
-        counted = (
-            directed.join(labels.withColumnRenamed("user_id", "src"), "src")
+    rounds = Rounds(edges.sparkSession, "labels")
+    labels = rounds.keep(
+        links.select(F.col("src").alias("user_id")).distinct().select("user_id", F.col("user_id").alias("label"), F.lit(True).alias("restless"))
+    )
+    for round_no in range(MOST_LABEL_ROUNDS):
+        if labels.where("restless").isEmpty():
+            return labels.select("user_id", F.col("label").alias("community"))
+        votes = (
+            links.join(labels.select(F.col("user_id").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("user_id"), "label")
-            .agg(F.count(F.lit(1)).alias("c"))
+            .agg(F.sum("weight").alias("weight"))
         )
-        best = counted.groupBy("user_id").agg(
-            F.max(F.struct(F.col("c"), (-F.col("label")).alias("neg"))).alias("top")
+        own = labels.select("user_id", F.col("label").alias("own"))
+        best = votes.join(own, "user_id").groupBy("user_id", "own").agg(
+            F.max(F.struct("weight", F.xxhash64("label").alias("tie"), "label")).alias("top"),
+            F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("weight"))), F.lit(0)).alias("kept"),
         )
-        new_labels = cut_lineage(best.select("user_id", (-F.col("top.neg")).alias("label")))
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "user_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        restless = F.col("top.weight") > F.col("kept")
+        moves = restless & (F.pmod(F.xxhash64("user_id", F.lit(round_no)), F.lit(2)) == 0)
+        labels = rounds.keep(
+            best.select("user_id", F.when(moves, F.col("top.label")).otherwise(F.col("own")).alias("label"), restless.alias("restless"))
         )
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels.select("user_id", F.col("label").alias("community"))
+    raise RuntimeError(f"communities did not settle within {MOST_LABEL_ROUNDS} rounds")

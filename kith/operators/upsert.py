@@ -1,71 +1,39 @@
 """Keeping a current table with one row per key, merged from arriving rows.
 
-The table is Parquet, partitioned by a hash bucket of the key.  A merge reads
-only the buckets the new rows touch, keeps per key the row with the greatest
-order value (a new row wins a tie), materialises the result in the shared
-checkpoint folder and overwrites just those buckets.  Merging the same rows
-again leaves the table unchanged, so a replayed batch is harmless.
+Arriving rows are appended, so a small batch costs only its own size.  Reading
+resolves the current row of each key: the one with the greatest order value, and
+among equals the one that arrived last.  Rows without an order value lose to those
+that have one.  Merging the same rows again leaves the current rows unchanged, so a
+replayed batch is harmless.  ``compact`` copies the current rows to a new table once
+the old versions outweigh them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from kith.session import cut_lineage
+ARRIVED = "arrived_at"
 
-BUCKET = "bucket"
 
-
-def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     """One row per key: the one with the greatest ``order`` (an aggregate, combined map-side)."""
-    cols = [c for c in rows.columns]
-    return (
-        rows.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row"))
-        .select("_row.*")
-    )
+    # A struct is never null, so rows count even where all their order values are.
+    latest = F.max_by(F.struct(*[F.col(c) for c in rows.columns]), F.struct(*order))
+    return rows.groupBy(key).agg(latest.alias("_row")).select("_row.*")
+
+
+def upsert_latest(updates: DataFrame, table_path: str, key: str, order: str) -> None:
+    """Merge ``updates`` into the current table at ``table_path``, which is created if missing."""
+    new = latest_per_key(updates, key, order).withColumn(ARRIVED, F.current_timestamp())
+    new.write.mode("append").parquet(table_path)
 
 
-def upsert_latest(
-    updates: DataFrame, table_path: str, key: str, order: str, buckets: int = 64
-) -> None:
-    """Merge ``updates`` into the current table at ``table_path``."""
-    spark = updates.sparkSession
-    cols = updates.columns
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    new = latest_per_key(updates, key, order).withColumn(BUCKET, bucket).withColumn("_new", F.lit(1))
-    try:
-        current = spark.read.parquet(table_path)
-    except AnalysisException:
-        current = None
-    if current is None:
-        merged = new.drop("_new")
-    else:
-        touched = new.select(BUCKET).distinct()
-        # At most ``buckets`` rows, so broadcasting it is bounded.
-        old = current.join(F.broadcast(touched), BUCKET, "left_semi").withColumn("_new", F.lit(0))
-        both = old.select(*cols, BUCKET, "_new").unionByName(new.select(*cols, BUCKET, "_new"))
-        merged = (
-            both.groupBy(key)
-            .agg(
-                F.max_by(
-                    F.struct(*[F.col(c) for c in cols], F.col(BUCKET)),
-                    F.struct(F.col(order), F.col("_new")),
-                ).alias("_row")
-            )
-            .select("_row.*")
-        )
-    merged = cut_lineage(merged.select(*cols, BUCKET))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+def read_current(spark: SparkSession, table_path: str, key: str = "review_id", order: str = "loaded_at") -> DataFrame:
+    """The current row of each key."""
+    return latest_per_key(spark.read.parquet(table_path), key, order, ARRIVED).drop(ARRIVED)
 
 
-def read_current(spark, table_path: str) -> DataFrame:
-    """The current table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+def compact(spark: SparkSession, table_path: str, new_path: str, key: str = "review_id", order: str = "loaded_at") -> None:
+    """Copy only the current rows to a new table, which can then take over."""
+    latest_per_key(spark.read.parquet(table_path), key, order, ARRIVED).write.parquet(new_path)

@@ -256,9 +256,9 @@ def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return iterative.core_numbers(inputs.graph_edges(spark, folder))
 
 
-def label_propagation_communities(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Community label of every vertex by synchronous label propagation."""
-    return iterative.label_propagation(inputs.graph_edges(spark, folder), rounds=rounds)
+    return iterative.label_propagation(inputs.graph_edges(spark, folder))
 
 
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,23 +146,20 @@ def most_rated_then_listed(reviews: DataFrame, venues: DataFrame, k: int = 10) -
 def mean_rating_in_place(reviews: DataFrame, venues: DataFrame, place: str = DEFAULT_PLACE) -> DataFrame:
     """Each reviewer's mean stars over reviews of businesses in ``place``.
 
-    Every matching venue row joins every review of its id (a repeated venue
-    row weights its reviews twice).  Reviews are first reduced to
-    ``(business_id, user_id, sum, count)``; the venue side is small after the
-    place filter and adaptive execution broadcasts it when its measured size
+    Every matching venue row counts every review of its id (a repeated venue row
+    weights its reviews twice).  The matching venues are reduced to an id and its
+    weight first, so reviews are filtered by place before any of them is shuffled
+    by reviewer.  Adaptive execution broadcasts the venues when their measured size
     allows, otherwise the join shuffles and splits a skewed business.
     """
     rated = reviews.select("business_id", "user_id", parse_stars("stars").alias("r")).where(
         F.col("r").isNotNull() & F.col("user_id").isNotNull()
     )
-    partial = rated.groupBy("business_id", "user_id").agg(
-        F.sum("r").alias("total"), F.count(F.lit(1)).alias("n")
-    )
-    places = venues.where(in_place("full_address", place)).select("business_id")
+    places = venues.where(in_place("full_address", place)).groupBy("business_id").agg(F.count(F.lit(1)).alias("weight"))
     return (
-        partial.join(places, "business_id")
+        rated.join(places, "business_id")
         .groupBy("user_id")
-        .agg((F.sum("total") / F.sum("n")).alias("average"))
+        .agg((F.sum(F.col("r") * F.col("weight")) / F.sum("weight")).alias("average"))
     )
 
 
@@ -217,14 +214,11 @@ def place_business_ratings(spark: SparkSession, folder: str, place: str = DEFAUL
 def user_rating_in_place_dedup(spark: SparkSession, folder: str, place: str = DEFAULT_PLACE) -> DataFrame:
     """Each reviewer's mean stars in ``place``, each business counted once."""
     rated = _rated(spark, folder, "user_id").where(F.col("user_id").isNotNull())
-    partial = rated.groupBy("business_id", "user_id").agg(
-        F.sum("r").alias("total"), F.count(F.lit(1)).alias("n")
-    )
-    places = _place_venues(spark, folder, place).select("business_id")
+    places = _place_venues(spark, folder, place).select("business_id").distinct()
     return (
-        partial.join(places, "business_id", "left_semi")
+        rated.join(places, "business_id", "left_semi")
         .groupBy("user_id")
-        .agg((F.sum("total") / F.sum("n")).alias("average"), F.sum("n").cast("bigint").alias("n"))
+        .agg(F.avg("r").alias("average"), F.count(F.lit(1)).alias("n"))
     )
 
 

@@ -21,21 +21,13 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``), which on
-    a cluster must be storage every executor can reach.  Nothing here picks a
-    machine-local folder: without the setting the job stops with an error.
+    a cluster must be storage every executor can reach.  Without the setting, a
+    folder in the session's warehouse serves, which is shared in the same way.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
     return sc.getCheckpointDir()
 
 

@@ -26,8 +26,8 @@ ADJACENCY_SCHEMA = "user_id bigint, friends array<bigint>"
 
 # An id text that may exceed the 64-bit range: 19 or more digits after any
 # leading zeros.  Only such rows need the exact (slower) per-item range check.
-MAYBE_TOO_LONG = r"(^|,)0*[1-9][0-9]{18,}(,|$)"
-ID_LIST = r"^[0-9]+(,[0-9]+)*$"
+MAYBE_TOO_LONG = r"(^|,)0*[1-9][0-9]{18,}(,|\z)"
+ID_LIST = r"^[0-9]+(,[0-9]+)*\z"
 
 
 def classify_adjacency_lines(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -41,13 +41,13 @@ def classify_adjacency_lines(lines: DataFrame, column: str = "line") -> DataFram
     for an exact range check of every item.
     """
     stripped = lines.select(
-        F.col(column).alias("line"), F.regexp_replace(F.col(column), "\t+$", "").alias("_s")
+        F.col(column).alias("line"), F.regexp_replace(F.col(column), r"\t+\z", "").alias("_s")
     )
     cut = stripped.select(
         "line",
         (F.length("_s") - F.length(F.regexp_replace("_s", "\t", ""))).alias("_tabs"),
         F.substring_index("_s", "\t", 1).alias("_owner"),
-        F.regexp_replace(F.substring_index("_s", "\t", -1), ",+$", "").alias("_list"),
+        F.regexp_replace(F.substring_index("_s", "\t", -1), r",+\z", "").alias("_list"),
     )
     two_fields = F.coalesce(F.col("_tabs") == 1, F.lit(False))
     items = F.split("_list", ",")

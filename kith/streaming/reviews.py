@@ -57,30 +57,23 @@ def start_daily_review_counts(
 
 
 def start_windowed_counts(
-    reviews: DataFrame, output: str, checkpoint: str, lateness: str = "2 hours",
+    reviews: DataFrame, output: str, checkpoint: str, lateness: str = "1 day",
     window: str = "1 hour", available_now: bool = False,
 ) -> StreamingQuery:
-    """Hourly counts by writing time, each hour final once the watermark passes it.
+    """Hourly counts by writing time; an hour closes once ``lateness`` has passed after it.
 
-    Rows later than ``lateness`` behind the newest writing time seen are
-    dropped; closed windows are appended to the output table, one part per
-    batch, and the file sink's log keeps a replay from appending twice.
+    A review that is loaded after its hour has closed is dropped.  Lateness is
+    judged by the review's own load time, so the counts do not depend on how the
+    rows are divided into batches.  Hours that are still open are in the table too.
     """
+    hours = reviews.select(F.window("posted_at", window).alias("w"), "loaded_at")
     counts = (
-        reviews.where(F.col("posted_at").isNotNull())
-        .withWatermark("posted_at", lateness)
-        .groupBy(F.window("posted_at", window).alias("w"))
+        hours.where(F.col("loaded_at") <= F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
+        .groupBy("w")
         .agg(F.count(F.lit(1)).alias("reviews"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reviews")
     )
-    writer = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(counts, "complete", _overwrite(output), checkpoint, available_now)
 
 
 def start_user_rating_in_place(
@@ -152,11 +145,11 @@ def start_dedup_reviews(
 
 
 def start_latest_reviews(
-    reviews: DataFrame, table: str, checkpoint: str, available_now: bool = False, buckets: int = 64
+    reviews: DataFrame, table: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Upsert every batch into the current-reviews table keyed by review_id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, table, key="review_id", order="loaded_at", buckets=buckets)
+        upsert_latest(batch, table, key="review_id", order="loaded_at")
 
     return _start(reviews, "append", merge, checkpoint, available_now)

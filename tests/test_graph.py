@@ -99,8 +99,18 @@ def test_pagerank_fixed_point(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
-def test_label_propagation_labels_are_members(spark):
-    pairs = [(1, 2), (2, 3), (1, 3), (10, 11), (11, 12), (10, 12), (3, 10)]
+def test_label_propagation_finds_planted_groups_around_a_hub(spark):
+    groups = [range(100 * g, 100 * g + 8) for g in range(1, 7)]
+    pairs = [(a, b) for g in groups for a in g for b in g if a < b and (a + b) % 5]
+    pairs += [(1, a) for g in groups for a in g]  # 1 is a friend of everyone
+    pairs += [(groups[i][0], groups[i + 1][3]) for i in range(5)]
     got = {r.user_id: r.community for r in iterative.label_propagation(_edges_df(spark, pairs)).collect()}
-    assert set(got) == {1, 2, 3, 10, 11, 12}
-    assert set(got.values()) <= set(got)
+    found = [{got[a] for a in g} for g in groups]
+    assert all(len(labels) == 1 for labels in found)
+    assert len(set.union(*found)) == len(groups)
+
+
+def test_components_of_a_long_chain_and_a_large_hub(spark):
+    pairs = [(i, i + 1) for i in range(10, 700)] + [(1000, i) for i in range(1001, 4000)]
+    got = {r.user_id: r.component for r in iterative.connected_components(_edges_df(spark, pairs)).collect()}
+    assert got == {i: 10 for i in range(10, 701)} | {i: 1000 for i in range(1000, 4000)}

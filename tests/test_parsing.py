@@ -62,3 +62,11 @@ def test_place_categories_zip(spark):
         ["Food", "Bakeries"], [], ["Books", "Mags", "Music & Video", "Cafés"], [], [],
     ]
     assert [r[2] for r in got] == ["94301", "93704", "94303", None, None]
+
+
+def test_ids_before_line_breaks_are_rejected(spark):
+    from kith.sources.adjacency import classify_adjacency_lines
+
+    lines = spark.createDataFrame([("5\t1,2\n",), ("5\r\t1",), ("5\t1\r",), ("5\t1,2",)], "line string")
+    status = {r.line: r.status for r in classify_adjacency_lines(lines).collect()}
+    assert status == {"5\t1,2\n": "rejected", "5\r\t1": "rejected", "5\t1\r": "rejected", "5\t1,2": "parsed"}

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from kith.operators.upsert import read_current
@@ -60,27 +62,47 @@ def test_upsert_replay_leaves_table_unchanged(spark, scratch):
 
     table = os.path.join(scratch, "current")
     first = _batch(spark, LOADS[0] + LOADS[1])
-    upsert_latest(first, table, key="review_id", order="loaded_at", buckets=4)
+    upsert_latest(first, table, key="review_id", order="loaded_at")
     before = sorted(tuple(r) for r in read_current(spark, table).collect())
-    upsert_latest(first, table, key="review_id", order="loaded_at", buckets=4)
+    upsert_latest(first, table, key="review_id", order="loaded_at")
     after = sorted(tuple(r) for r in read_current(spark, table).collect())
     assert before == after and len(after) == 4
 
 
-def test_watermark_drops_rows_behind_the_limit(spark, scratch):
+def test_text_reviews_and_small_batches_keep_the_current_table(spark, scratch):
+    from kith.operators.upsert import compact, upsert_latest
+
+    table, smaller = os.path.join(scratch, "current"), os.path.join(scratch, "compacted")
+    upsert_latest(_batch(spark, [("a", "u", "b", "4", None, None), ("b", "u", "b", "3", None, None)]), table, "review_id", "loaded_at")
+    files = {f for f in os.listdir(table) if f.endswith(".parquet")}
+    upsert_latest(_batch(spark, [("a", "u", "b", "1", T0, T0)]), table, "review_id", "loaded_at")
+    assert files < set(os.listdir(table))  # nothing that was there is written again
+    assert {(r.review_id, r.stars) for r in read_current(spark, table).collect()} == {("a", "1"), ("b", "3")}
+    compact(spark, table, smaller)
+    assert {(r.review_id, r.stars) for r in read_current(spark, smaller).collect()} == {("a", "1"), ("b", "3")}
+
+
+def test_unreadable_table_stops_reading(spark, scratch):
+    table = os.path.join(scratch, "broken")
+    os.makedirs(table)
+    with open(os.path.join(table, "part-0.parquet"), "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception):
+        read_current(spark, table).collect()
+
+
+@pytest.mark.parametrize("in_one_batch", [True, False])
+def test_late_reviews_are_dropped_however_they_are_batched(spark, scratch, in_one_batch):
     source, out, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
     hour = dt.timedelta(hours=1)
-    early = [(f"e{i}", "u", "b", "4", T0 + i * hour, T0 + i * hour) for i in range(6)]
-    # The hour starting at T0 closes (and its state is evicted) once a batch
-    # runs with the watermark past it; a row for it arriving after that is dropped.
-    on_time = [("m", "u", "b", "4", T0 + 6 * hour, T0 + 6 * hour)]
-    late = [("late", "u", "b", "4", T0, T0 + 7 * hour)]
-    closing = [("c", "u", "b", "4", T0 + 12 * hour, T0 + 12 * hour)]
-    for i, rows in enumerate([early, on_time, late, closing]):
-        _batch(spark, rows).coalesce(1).write.parquet(os.path.join(source, f"load={i}"))
+    rows = [(f"e{i}", "u", "b", "4", T0 + i * hour, T0 + i * hour) for i in range(6)]
+    rows.append(("just in time", "u", "b", "4", T0, T0 + 3 * hour))
+    rows.append(("late", "u", "b", "4", T0, T0 + 3 * hour + dt.timedelta(minutes=15)))
+    rows.append(("undated", "u", "b", "4", None, T0))
+    for i, part in enumerate([rows] if in_one_batch else [rows[:4], rows[7:], rows[4:7]]):
+        _batch(spark, part).coalesce(1).write.parquet(os.path.join(source, f"load={i}"))
     rs.start_windowed_counts(
         rs.review_stream(spark, source, files_per_trigger=1), out, ckpt, lateness="2 hours", available_now=True
     ).awaitTermination()
     got = {r.window_start: r.reviews for r in spark.read.parquet(out).collect()}
-    assert got[T0] == 1
-    assert sum(got.values()) == 7
+    assert got == {T0: 2} | {T0 + i * hour: 1 for i in range(1, 6)}
