@@ -90,7 +90,7 @@ class ToxicityModel:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -700, 700)))
+    return np.where(np.isneginf(x), 0.0, 1.0 / (1.0 + np.exp(-np.clip(x, -700, 700))))
 
 
 def fit_texts(toxic: list[str], unlabelled: list[str], prior: float) -> ToxicityModel:
