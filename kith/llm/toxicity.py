@@ -35,6 +35,9 @@ MAX_FEATURES = 5000
 # Least log-likelihood ratio of a feature in toxic texts against texts in general.
 MIN_EVIDENCE = 16.0
 
+# Toxic texts that must share a feature.
+LEAST_TEXTS = 3
+
 # Words kept per Python worker before the cache of word weights starts afresh.
 CACHE_WORDS = 1_000_000
 
@@ -54,6 +57,11 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) >= n)]
 
 
+def features(text: str) -> Iterator[str]:
+    """Features of all distinct words of a text."""
+    return (f for word in distinct_words(text) for f in word_features(word))
+
+
 class WordWeights(dict):
     """Weight of each word: the sum over its features, computed once."""
 
@@ -97,9 +105,10 @@ def fit_texts(toxic: list[str], unlabelled: list[str], prior: float) -> Toxicity
     """Fit on two lists of texts.  Without toxic examples every score is 0."""
     if not toxic or not unlabelled or prior <= 0:
         return ToxicityModel()
-    found = [Counter(f for w in distinct_words(t) for f in word_features(w)) for t in toxic + unlabelled]
-    in_toxic = Counter(f for counts in found[: len(toxic)] for f in counts)
-    in_unlabelled = Counter(f for counts in found[len(toxic) :] for f in counts)
+    texts = toxic + unlabelled
+    in_toxic = Counter(f for t in toxic for f in set(features(t)))
+    in_toxic = {f: n for f, n in in_toxic.items() if n >= LEAST_TEXTS}
+    in_unlabelled = Counter(f for t in unlabelled for f in set(features(t)) & in_toxic.keys())
 
     def evidence(feature: str) -> float:
         n = in_toxic[feature]
@@ -109,9 +118,11 @@ def fit_texts(toxic: list[str], unlabelled: list[str], prior: float) -> Toxicity
     strong = {f: e for f in in_toxic if (e := evidence(f)) >= MIN_EVIDENCE}
     kept = sorted(strong, key=lambda f: (-strong[f], f))[:MAX_FEATURES]
     place = {f: i for i, f in enumerate(kept)}
-    entries = [(row, place[f], counts[f]) for row, counts in enumerate(found) for f in counts.keys() & place.keys()]
+    entries = [
+        (row, place[f], n) for row, t in enumerate(texts) for f, n in Counter(f for f in features(t) if f in place).items()
+    ]
     rows, columns, times = np.array(entries, dtype=np.int64).reshape(-1, 3).T
-    n_toxic, n = len(toxic), len(found)
+    n_toxic, n = len(toxic), len(texts)
     is_toxic = np.arange(n) < n_toxic
     w, b = np.zeros(len(kept)), math.log(prior / (1 - prior)) if prior < 1 else 0.0
     moments = np.zeros((2, len(kept) + 1))
