@@ -36,6 +36,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/kith-{name}-{uuid.uuid4().hex}"
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named and this run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
@@ -63,6 +69,5 @@ class Rounds:
         df.write.parquet(path)
         self.made.append(path)
         if len(self.made) > 2:
-            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.made.pop(0))
-            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+            discard(self.spark, self.made.pop(0))
         return self.spark.read.schema(df.schema).parquet(path)
