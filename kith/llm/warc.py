@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kith.session import discard, scratch_path
+
 # Header fields by ARC version; the first, a URL, may itself hold spaces.
 ARC_FIELDS = {
     b"1": ("url", "ip", "date", "media_type", "length"),
@@ -140,9 +142,14 @@ def write_warc(captures: DataFrame, folder: str, prefer: Column, least_bytes: in
 
     Of responses with equal payloads of at least ``least_bytes`` bytes, the one with the
     highest ``prefer`` keeps its payload; the others become revisits of it.
+    The captures are read twice, so they are first written to the shared work folder,
+    which spares a second parse.
     """
+    spark, parsed = captures.sparkSession, scratch_path(captures.sparkSession, "captures")
+    captures.withColumn("rank", prefer).write.option("compression", "zstd").parquet(parsed)
+    captures = spark.read.parquet(parsed)
     long_enough = (F.col("record_type") == "response") & (F.octet_length("payload") >= least_bytes)
-    original = F.struct(prefer.alias("rank"), "record_id", "url", "date")
+    original = F.struct("rank", "record_id", "url", "date")
     repeated = (
         captures.where(long_enough).groupBy("payload_digest")
         .agg(F.max(original).alias("original"), F.count(F.lit(1)).alias("copies"))
@@ -175,6 +182,7 @@ def write_warc(captures: DataFrame, folder: str, prefer: Column, least_bytes: in
     records = rows.select(F.concat(head.cast("binary"), block).cast("string").alias("value"))
     writer = records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    discard(spark, parsed)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
