@@ -15,14 +15,15 @@ The direct way ships every list to every pair it is filed under, which costs
 the sum of squared list lengths and puts a hub's whole list into thousands of
 rows.  Here no list is copied per pair:
 
-1. Lists are keyed by a content hash; their per-value counts are exploded
-   once: ``(lid, x, cnt)``.
+1. Lists are told apart by a 128-bit content hash.  Each list is exploded once
+   into its filings, which also say how often the friend and the owner occur in
+   the list, so a pair's own ids need no lookup.
 2. A pair with one list takes its length.
 3. When both ends filed lists under p = {a, b}, a value x other than a and b
    can only be common if x is adjacent to both a and b in the friend graph,
    i.e. {a, b, x} is a triangle.  Triangles come from the degree-ordered
    listing in :mod:`kith.operators.graph`, then each candidate x is looked up
-   in each list of S(p).  a and b themselves are looked up directly.
+   in the lists of both ends.
 4. When only one end filed lists (one-sided listing, self-listing), they are
    all that user's own lines; their intersections are computed once per
    distinct set of lines, not per pair.
@@ -30,187 +31,169 @@ rows.  Here no list is copied per pair:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.graph import triangle_edges, triangles, undirected_edges
+from kith.operators.graph import triangle_edges, triangles
 from kith.session import cut_lineage
 
 PAIR = ["user1", "user2"]
+# The two halves of a list's content hash.
+LIST = ["h1", "h2"]
 
 
-def _lists(adjacency: DataFrame) -> DataFrame:
-    """``(owner, lid, friends)`` with lid a hash of the list's text."""
-    text = F.array_join(F.col("friends").cast("array<string>"), ",")
-    return adjacency.select(
-        F.col("user_id").alias("owner"), F.md5(text).alias("lid"), "friends"
-    )
-
-
-def _value_counts(lists: DataFrame) -> DataFrame:
-    """``(lid, x, cnt)``: how often each value occurs in each distinct list."""
-    return (
-        lists.dropDuplicates(["lid"])
-        .select("lid", F.explode("friends").alias("x"))
-        .groupBy("lid", "x")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+def _filings(adjacency: DataFrame) -> DataFrame:
+    """``(owner, h1, h2, n, own, friend, cnt)``: each distinct list under each friend in it.
 
-
-def _filings(lists: DataFrame) -> DataFrame:
-    """``(user1, user2, lid, owner, n)``: list lid of owner filed under a pair."""
-    exploded = lists.select(
-        "owner", "lid", F.size("friends").alias("n"), F.explode("friends").alias("f")
-    )
-    return exploded.select(
-        F.least("owner", "f").alias("user1"),
-        F.greatest("owner", "f").alias("user2"),
-        "lid",
-        "owner",
-        "n",
-    ).distinct()
-
-
-def _pair_stats(filings: DataFrame) -> DataFrame:
-    """Per pair: number of distinct lists, whether both ends filed, one list's length."""
-    return filings.groupBy(*PAIR).agg(
-        F.countDistinct("lid").alias("k"),
+    ``n`` is the list's length, ``own`` and ``cnt`` how often it holds its owner and
+    the friend.  Written once, as several branches of each count read it.
+    """
+    lists = adjacency.select(
+        F.col("user_id").alias("owner"),
+        F.xxhash64("friends").alias("h1"),
+        F.xxhash64(F.lit(1), "friends").alias("h2"),
+        F.size("friends").alias("n"),
+        "friends",
+    ).dropDuplicates(["owner", *LIST])
+    own = F.size(F.filter("friends", lambda f: f == F.col("owner"))).alias("own")
+    entries = lists.select("owner", *LIST, "n", own, "friends").select(
+        "owner", *LIST, "n", "own", F.explode("friends").alias("friend")
+    )
+    return cut_lineage(
+        entries.groupBy("owner", *LIST, "n", "own", "friend").agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
+def _by_pair(filings: DataFrame) -> DataFrame:
+    """Filings with their pair, and how often the list holds each of the pair's ids (c1, c2)."""
+    owner_first = F.col("owner") <= F.col("friend")
+    return filings.select(
+        F.least("owner", "friend").alias("user1"),
+        F.greatest("owner", "friend").alias("user2"),
+        "owner", *LIST, "n",
+        F.when(owner_first, F.col("own")).otherwise(F.col("cnt")).alias("c1"),
+        F.when(owner_first, F.col("cnt")).otherwise(F.col("own")).alias("c2"),
+    )
+
+
+def _pair_stats(filed: DataFrame) -> DataFrame:
+    """Per pair: whether it has several lists and two owners, one list's length, its ids in common."""
+    several = (F.min("h1") != F.max("h1")) | (F.min("h2") != F.max("h2"))
+    return filed.groupBy(*PAIR).agg(
+        several.alias("several"),
         (F.min("owner") != F.max("owner")).alias("two_owners"),
         F.min("n").alias("n"),
+        (F.min("c1") + F.min("c2")).alias("ends"),
     )
 
 
-def _lookup(filings: DataFrame, counts: DataFrame, at: str, name: str) -> DataFrame:
-    """Attach how often the value in column ``at`` occurs in each filed list."""
-    c = counts.select("lid", F.col("x").alias(at), F.col("cnt").alias(name))
-    return filings.join(c, ["lid", at], "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
-
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """``(user1, user2, x)``: each pair of friends with every friend of both."""
+    edges = pairs.where("user1 != user2").select(*PAIR)
+    return triangle_edges(triangles(edges)).select(*PAIR, F.col("other").alias("x"))
 
-def _candidates(adjacency: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(user1, user2, x)``: third vertices of triangles on the given pairs."""
-    tri = triangle_edges(triangles(undirected_edges(adjacency)))
-    return cut_lineage(tri.join(pairs, PAIR, "left_semi").select(*PAIR, F.col("other").alias("x")))
 
+def _single_owner_counts(filed: DataFrame, filings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Intersection size over all lists of pairs whose several lists share one owner.
 
-def _prepared(adjacency: DataFrame):
-    """Lists, per-list value counts, filings and per-pair stats, materialised.
-
-    These feed several branches of each count; writing them once to the
-    shared checkpoint folder keeps every later plan a short scan, and a lost
-    executor re-reads them instead of recomputing from the raw lines.
-    """
-    lists = cut_lineage(_lists(adjacency))
-    counts = cut_lineage(_value_counts(lists))
-    filings = cut_lineage(_filings(lists))
-    stats = cut_lineage(_pair_stats(filings))
-    return lists, counts, filings, stats
-
-
-def _candidate_counts(candidates: DataFrame, filings: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(user1, user2, x, lid, owner, cnt)`` for every candidate and filed list."""
-    tx = candidates.join(filings.select(*PAIR, "lid", "owner"), PAIR)
-    c = counts.select("lid", "x", "cnt")
-    return tx.join(c, ["lid", "x"], "left").withColumn("cnt", F.coalesce(F.col("cnt"), F.lit(0)))
-
-
-def _single_owner_intersections(filings: DataFrame, counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Intersection size over all lists of pairs whose lists share one owner.
-
-    Computed once per distinct set of lists (a signature), then joined back.
+    Computed once per distinct set of an owner's lists, then joined back.
     """
-    sig = (
-        filings.join(pairs, PAIR, "left_semi")
-        .groupBy(*PAIR)
-        .agg(F.sort_array(F.collect_set("lid")).alias("lids"))
-        .withColumn("sig", F.md5(F.array_join("lids", ",")))
+    sets = (
+        filed.join(pairs, PAIR, "left_semi")
+        .groupBy(*PAIR, "owner")
+        .agg(F.sort_array(F.collect_set(F.struct(*LIST))).alias("lists"))
     )
-    members = sig.select("sig", "lids").dropDuplicates(["sig"]).select(
-        "sig", F.size("lids").alias("k"), F.explode("lids").alias("lid")
-    )
-    per_value = (
-        members.join(counts, "lid")
-        .groupBy("sig", "x")
-        .agg(F.count(F.lit(1)).alias("in_lists"), F.min("cnt").alias("m"), F.first("k").alias("k"))
-        .where(F.col("in_lists") == F.col("k"))
-        .groupBy("sig")
-        .agg(F.sum("m").alias("count"))
-    )
-    return sig.join(per_value, "sig", "left").select(
-        *PAIR, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
+    members = sets.select("owner", "lists").distinct().select(
+        "owner", "lists", F.explode("lists").alias("l")
+    ).select("owner", "lists", "l.*")
+    sizes = (
+        members.join(filings, ["owner", *LIST])
+        .groupBy("owner", "lists", "friend")
+        .agg(F.count(F.lit(1)).alias("holding"), F.min("cnt").alias("least"))
+        .where(F.col("holding") == F.size("lists"))
+        .groupBy("owner", "lists")
+        .agg(F.sum("least").alias("count"))
     )
+    return sets.join(sizes, ["owner", "lists"]).select(*PAIR, "count")
 
 
 def mutual_counts_all(adjacency: DataFrame) -> DataFrame:
     """``(user1, user2, count)``: one row per pair with a filed list."""
-    lists, counts, filings, stats = _prepared(adjacency)
-
-    one_list = stats.where(F.col("k") == 1).select(*PAIR, F.col("n").cast("bigint").alias("count"))
-
-    single = stats.where((F.col("k") > 1) & ~F.col("two_owners")).select(*PAIR)
-    single_counts = _single_owner_intersections(filings, counts, single)
-
-    both = stats.where((F.col("k") > 1) & F.col("two_owners")).select(*PAIR)
-    tx = _candidate_counts(_candidates(adjacency, both), filings.join(both, PAIR, "left_semi"), counts)
-    inner = (
-        tx.groupBy(*PAIR, "x").agg(F.min("cnt").alias("m")).groupBy(*PAIR).agg(F.sum("m").alias("inner"))
+    filings = _filings(adjacency)
+    filed = _by_pair(filings)
+    stats = cut_lineage(_pair_stats(filed))
+
+    both = stats.where("several and two_owners").select(*PAIR)
+    held = filings.select("owner", *LIST, F.col("friend").alias("x"), "cnt")
+    common = (
+        _candidates(stats)
+        .join(filed.join(both, PAIR, "left_semi").select(*PAIR, "owner", *LIST), PAIR)
+        .join(held, ["owner", *LIST, "x"], "left")
+        .groupBy(*PAIR, "x")
+        .agg(F.min(F.coalesce("cnt", F.lit(0))).alias("least"))
+        .groupBy(*PAIR)
+        .agg(F.sum("least").alias("inner"))
     )
-    ends = _lookup(
-        _lookup(filings.join(both, PAIR, "left_semi"), counts, "user1", "c1"), counts, "user2", "c2"
-    ).groupBy(*PAIR).agg((F.min("c1") + F.min("c2")).alias("ends"))
-    both_counts = ends.join(inner, PAIR, "left").select(
-        *PAIR, (F.col("ends") + F.coalesce(F.col("inner"), F.lit(0))).cast("bigint").alias("count")
+    one_owner = stats.where("several and not two_owners").select(*PAIR)
+    count = F.when(F.col("several"), F.col("ends") + F.coalesce("inner", F.lit(0))).otherwise(F.col("n"))
+    return (
+        stats.where("two_owners or not several")
+        .join(common, PAIR, "left")
+        .select(*PAIR, count.cast("bigint").alias("count"))
+        .unionByName(_single_owner_counts(filed, filings, one_owner))
     )
-    return one_list.unionByName(single_counts).unionByName(both_counts)
+
+
+def _differ(left: str, right: str) -> Column:
+    return (F.col(f"{left}1") != F.col(f"{right}1")) | (F.col(f"{left}2") != F.col(f"{right}2"))
 
 
 def mutual_counts_paired(adjacency: DataFrame) -> DataFrame:
     """``(user1, user2, count)``: distinct counts over two different filed lists."""
-    lists, counts, filings, stats = _prepared(adjacency)
+    filings = _filings(adjacency)
+    filed = _by_pair(filings)
 
     # Two lists from different ends: A filed by user1, B filed by user2.
-    both = stats.where((F.col("k") > 1) & F.col("two_owners")).select(*PAIR)
-    fb = filings.join(both, PAIR, "left_semi")
-    ends = _lookup(_lookup(fb, counts, "user1", "c1"), counts, "user2", "c2")
-    ends_a = ends.where(F.col("owner") == F.col("user1")).select(
-        *PAIR, F.col("lid").alias("a"), F.col("c1").alias("a1"), F.col("c2").alias("a2")
-    )
-    ends_b = ends.where(F.col("owner") == F.col("user2")).select(
-        *PAIR, F.col("lid").alias("b"), F.col("c1").alias("b1"), F.col("c2").alias("b2")
-    )
-    list_pairs = ends_a.join(ends_b, PAIR).where(F.col("a") != F.col("b")).select(
-        *PAIR, "a", "b", (F.least("a1", "b1") + F.least("a2", "b2")).alias("ends")
+    def end(which: str, name: str) -> DataFrame:
+        return filed.where((F.col("owner") == F.col(which)) & (F.col("user1") != F.col("user2"))).select(
+            *PAIR, F.col("h1").alias(f"{name}1"), F.col("h2").alias(f"{name}2"),
+            F.col("c1").alias(f"{name}_c1"), F.col("c2").alias(f"{name}_c2"),
+        )
+
+    def held(which: str, name: str) -> DataFrame:
+        return filings.select(
+            F.col("owner").alias(which), F.col("friend").alias("x"),
+            F.col("h1").alias(f"{name}1"), F.col("h2").alias(f"{name}2"), F.col("cnt").alias(f"{name}_cnt"),
+        )
+
+    list_pairs = end("user1", "a").join(end("user2", "b"), PAIR).where(_differ("a", "b")).select(
+        *PAIR, "a1", "a2", "b1", "b2",
+        (F.least("a_c1", "b_c1") + F.least("a_c2", "b_c2")).alias("ends"),
     )
-    tx = _candidate_counts(_candidates(adjacency, both), fb, counts)
-    tx_a = tx.where(F.col("owner") == F.col("user1")).select(*PAIR, "x", F.col("lid").alias("a"), F.col("cnt").alias("ca"))
-    tx_b = tx.where(F.col("owner") == F.col("user2")).select(*PAIR, "x", F.col("lid").alias("b"), F.col("cnt").alias("cb"))
+    lists = [*PAIR, "a1", "a2", "b1", "b2"]
     inner = (
-        tx_a.join(tx_b, [*PAIR, "x"])
-        .where(F.col("a") != F.col("b"))
-        .groupBy(*PAIR, "a", "b")
-        .agg(F.sum(F.least("ca", "cb")).alias("inner"))
+        _candidates(filed.select(*PAIR).distinct())
+        .join(held("user1", "a"), ["user1", "x"])
+        .join(held("user2", "b"), ["user2", "x"])
+        .groupBy(*lists)
+        .agg(F.sum(F.least("a_cnt", "b_cnt")).alias("inner"))
     )
-    cross = list_pairs.join(inner, [*PAIR, "a", "b"], "left").select(
-        *PAIR, (F.col("ends") + F.coalesce(F.col("inner"), F.lit(0))).cast("bigint").alias("count")
+    cross = list_pairs.join(inner, lists, "left").select(
+        *PAIR, (F.col("ends") + F.coalesce("inner", F.lit(0))).alias("count")
     )
 
     # Two different lines of the same user that share a value x: both are
-    # filed under {owner, x}.  Only users with at least two distinct lists
-    # take part.
-    owned = lists.select("owner", "lid").distinct()
-    multi = owned.groupBy("owner").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1)
-    entries = owned.join(multi.select("owner"), "owner", "left_semi").join(counts, "lid")
-    ea = entries.select("owner", "x", F.col("lid").alias("a"), F.col("cnt").alias("ca"))
-    eb = entries.select("owner", "x", F.col("lid").alias("b"), F.col("cnt").alias("cb"))
-    shared = ea.join(eb, ["owner", "x"]).where(F.col("a") < F.col("b"))
-    sizes = shared.groupBy("owner", "a", "b").agg(F.sum(F.least("ca", "cb")).alias("count"))
-    same = (
-        shared.select("owner", "x", "a", "b")
-        .join(sizes, ["owner", "a", "b"])
-        .select(
-            F.least("owner", "x").alias("user1"),
-            F.greatest("owner", "x").alias("user2"),
-            F.col("count").cast("bigint").alias("count"),
-        )
+    # filed under {owner, x}.  Only users with several distinct lists take part.
+    several = (F.min("h1") != F.max("h1")) | (F.min("h2") != F.max("h2"))
+    owners = filings.groupBy("owner").agg(several.alias("several")).where("several").select("owner")
+    own = filings.join(owners, "owner", "left_semi")
+    line = lambda name: own.select(
+        "owner", "friend", F.struct(*LIST).alias(name), F.col("cnt").alias(f"{name}_cnt")
+    )
+    shared = line("a").join(line("b"), ["owner", "friend"]).where("a < b")
+    sizes = shared.groupBy("owner", "a", "b").agg(F.sum(F.least("a_cnt", "b_cnt")).alias("count"))
+    same = shared.join(sizes, ["owner", "a", "b"]).select(
+        F.least("owner", "friend").alias("user1"), F.greatest("owner", "friend").alias("user2"), "count"
     )
     return cross.unionByName(same).distinct()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kith.operators.mutual import mutual_counts
 from kith.plans import inputs
+from kith.session import cut_lineage
 
 PROFILE_COLUMNS = [
     "count",
@@ -34,12 +35,15 @@ def top_pairs_with_profiles(counts: DataFrame, members: DataFrame, k: int = 10)
     """The k best pair rows with both users' names and addresses, in rank order.
 
     The limit comes before the profile joins, so a missing profile leaves
-    fewer than k rows and a repeated profile adds rows.  The k-row side has a
-    fixed size, so it is broadcast and the members table is only scanned.
+    fewer than k rows and a repeated profile adds rows.  The k rows and their at
+    most 2 * k ids have a fixed size, so they are broadcast: the members table is
+    filtered where it is read, and only profiles of the best pairs are joined.
     """
     order = [F.col("count").desc(), F.col("user1"), F.col("user2")]
     best = counts.orderBy(*order).limit(k)
-    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = cut_lineage(best.withColumn("rank", F.row_number().over(Window.orderBy(*order))))
+    ids = ranked.select(F.explode(F.array("user1", "user2")).alias("user_id"))
+    members = members.join(F.broadcast(ids), "user_id", "left_semi")
     p1 = members.select(
         F.col("user_id").alias("user1"),
         F.col("firstname").alias("user1_firstname"),
