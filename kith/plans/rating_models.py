@@ -6,11 +6,13 @@ repeats included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kith.functions.ratings import parse_stars
 from kith.plans import inputs
+from kith.session import cut_lineage
 
 
 def training_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,63 +68,66 @@ def rating_baseline_biases(spark: SparkSession, folder: str) -> DataFrame:
     return baseline_predictions(training_ratings(spark, folder))
 
 
-def _dense_ids(ids: DataFrame, name: str) -> DataFrame:
-    """Number distinct ids 0..n-1 across partitions without gathering them.
+def _numbered(ids: DataFrame, name: str) -> DataFrame:
+    """Distinct ids with their numbers 0..n-1 in the column ``{name}_ix``.
 
-    ``zipWithIndex`` counts each partition, then numbers rows in place.
+    The ids are written once, so every later read gives an id the same number.
+    Each partition counts from the total of those before it; that table of totals
+    has one row per partition, so it is broadcast.
     """
-    indexed = ids.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    return indexed.toDF(f"{name} string, {name}_ix int")
-
-
-def _held_out(share: float, seed: int):
-    """A deterministic pseudo-random flag per (user, business) pair.
-
-    A hash of the pair, not ``rand()``, so every branch of the plan and every
-    task retry sees the same split; no pair is dropped from the output.
-    """
-    h = F.xxhash64("user_id", "business_id", F.lit(seed))
-    return F.pmod(h, F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-
-
-def rating_matrix_factorization(
-    spark: SparkSession, folder: str, rank: int = 8, iterations: int = 10,
-    reg: float = 0.5, holdout: float = 0.1, seed: int = 7,
+    at = F.monotonically_increasing_id()
+    placed = cut_lineage(ids.select(name).distinct().select(name, at.alias("at")))
+    part, within = F.shiftright("at", 33), F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    numbered = placed.withColumn("part", part).join(F.broadcast(starts), "part")
+    return numbered.select(name, (F.col("start") + within).cast("int").alias(f"{name}_ix"))
+
+
+def factor_predictions(
+    ratings: DataFrame, rank: int = 8, iterations: int = 10, reg: float = 0.1, holdout: float = 0.1, seed: int = 7
 ) -> DataFrame:
-    """Baseline plus latent factors (ALS) for every rated pair, some held out.
-
-    Pairs are averaged to one rating each and a random ``holdout`` share is
-    kept out of training, so their predictions are for ratings the model has
-    not seen (``held_out``).  The regularised baseline (mean, business and
-    user offsets) is fitted on training rows, then ALS factorises what the
-    baseline leaves unexplained; prediction = baseline + factors.  Ids are
-    numbered with a distributed ``zipWithIndex``, never gathered on the driver.
+    """``(user_id, business_id, stars, predicted, held_out)`` for every rated pair.
+
+    Repeated ratings of a pair are averaged.  A pseudo-random share ``holdout`` of the
+    pairs takes no part in training.  The baseline (mean, business and user offsets)
+    comes first, then alternating least squares factorises what it leaves.  As much
+    again is kept from the factors to learn how far to trust them: they are scaled by
+    the weight that fits those pairs best, which is near 0 where ratings have no
+    structure beyond the offsets.  The shares go by a hash of the pair, so every
+    branch of the plan and every retried task sees the same split.
     """
-    from pyspark.ml.recommendation import ALS
-
-    rows = training_ratings(spark, folder)
-    pairs = (
-        rows.groupBy("user_id", "business_id")
-        .agg(F.avg("r").alias("stars"))
-        .withColumn("held_out", _held_out(holdout, seed))
+    draw = F.pmod(F.xxhash64("user_id", "business_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    pairs = ratings.groupBy("user_id", "business_id").agg(F.avg("r").alias("stars"))
+    split = pairs.withColumn(
+        "part", F.when(draw < holdout, "held out").when(draw < 2 * holdout, "weight").otherwise("factors")
     )
-    train_rows = rows.join(pairs.where(~F.col("held_out")).select("user_id", "business_id"), ["user_id", "business_id"], "left_semi")
-    mu, b_i, b_u = baseline_offsets(train_rows)
-    users = _dense_ids(pairs.select("user_id").distinct(), "user_id")
-    items = _dense_ids(pairs.select("business_id").distinct(), "business_id")
-    data = (
-        with_baseline(pairs, mu, b_i, b_u)
-        .join(users, "user_id")
-        .join(items, "business_id")
+    train = split.where("part != 'held out'").select("user_id", "business_id", F.col("stars").alias("r"))
+    data = cut_lineage(
+        with_baseline(split, *baseline_offsets(train))
+        .join(_numbered(pairs, "user_id"), "user_id")
+        .join(_numbered(pairs, "business_id"), "business_id")
         .withColumn("residual", F.col("stars") - F.col("baseline"))
     )
     als = ALS(
         rank=rank, maxIter=iterations, regParam=reg, userCol="user_id_ix", itemCol="business_id_ix",
         ratingCol="residual", coldStartStrategy="nan", seed=seed,
     )
-    model = als.fit(data.where(~F.col("held_out")))
-    scored = model.transform(data)
-    factors = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction").cast("double"))
+    scored = als.fit(data.where("part = 'factors'")).transform(data).withColumn(
+        "factors", F.when(F.isnan("prediction"), 0.0).otherwise(F.col("prediction").cast("double"))
+    )
+    fit = scored.where("part = 'weight'").agg(
+        F.sum(F.col("factors") * F.col("residual")).alias("along"), F.sum(F.col("factors") ** 2).alias("size")
+    ).first()
+    weight = min(1.0, max(0.0, fit["along"] / fit["size"])) if fit["size"] else 0.0
     return scored.select(
-        "user_id", "business_id", "stars", (F.col("baseline") + factors).alias("predicted"), "held_out"
+        "user_id", "business_id", "stars",
+        (F.col("baseline") + F.lit(weight) * F.col("factors")).alias("predicted"),
+        (F.col("part") == "held out").alias("held_out"),
     )
+
+
+def rating_matrix_factorization(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline plus latent factors for every rated pair, a tenth of them held out."""
+    return factor_predictions(training_ratings(spark, folder))

@@ -1,16 +1,31 @@
+import random
+
 from pyspark.sql import functions as F
 
-from kith.plans.rating_models import rating_matrix_factorization
+from kith.plans.rating_models import baseline_offsets, factor_predictions, training_ratings, with_baseline
+
+
+def _held_out_errors(scored):
+    """Root mean squared error of the model and of the offsets alone, on pairs kept from training."""
+    train = scored.where("not held_out").select("user_id", "business_id", F.col("stars").alias("r"))
+    held = with_baseline(scored.where("held_out"), *baseline_offsets(train))
+    error = lambda c: F.sqrt(F.avg((F.col(c) - F.col("stars")) ** 2))
+    return held.agg(error("predicted"), error("baseline"), F.count(F.lit(1))).first()
+
+
+def test_factors_find_planted_tastes(spark):
+    rng = random.Random(3)
+    tastes = {f"u{i}": rng.choice((-1, 1)) for i in range(200)}
+    styles = {f"b{i}": rng.choice((-1, 1)) for i in range(60)}
+    rows = [(u, b, 3.0 + 1.5 * t * s) for u, t in tastes.items() for b, s in styles.items() if rng.random() < 0.4]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, r double")
+    model, offsets, n = _held_out_errors(factor_predictions(ratings))
+    assert n > 300
+    assert model < 0.5 * offsets
 
 
-def test_factorization_beats_the_global_mean_on_held_out_pairs(spark, medium):
-    scored = rating_matrix_factorization(spark, medium)
-    train_mean = scored.where(~F.col("held_out")).agg(F.avg("stars")).first()[0]
-    held = scored.where(F.col("held_out"))
-    err = held.agg(
-        F.sqrt(F.avg((F.col("predicted") - F.col("stars")) ** 2)).alias("model"),
-        F.sqrt(F.avg((F.lit(train_mean) - F.col("stars")) ** 2)).alias("mean"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    assert err["n"] > 100
-    assert err["model"] < err["mean"]
+def test_factors_do_no_harm_without_structure(spark, medium):
+    ratings = training_ratings(spark, medium)
+    model, offsets, n = _held_out_errors(factor_predictions(ratings))
+    assert n > 100
+    assert model < 1.001 * offsets
