@@ -17,3 +17,8 @@ def utc_date(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
+
+
+def utc_year(ts: Column | str) -> Column:
+    """The UTC calendar year of a timestamp."""
+    return F.year(utc_date(ts))

@@ -10,12 +10,16 @@
     python -m kith.jobs user_rating_in_place_sql BUSINESSES REVIEWS OUTPUT
     python -m kith.jobs ingest_adjacency LINES ADJACENCY_OUT QUARANTINE_OUT
     python -m kith.jobs ingest_reviews REVIEWS TYPED_OUT REJECTED_OUT
+    python -m kith.jobs load_file users|businesses|reviews FILE TYPED_OUT REJECTED_OUT [strict]
     python -m kith.jobs upsert_latest_reviews REVIEWS CURRENT_TABLE
+    python -m kith.jobs add_review_history REVIEWS HISTORY_TABLE
 
 Inputs ending in ``.parquet`` are read as tables; anything else as text in
 the classic layouts (``user<TAB>f1,f2``; ``id,first,last,address``;
 ``id::address::categories``; ``id::user::business::stars``).  Outputs must
-not exist yet, except the current-reviews table, which is merged into.
+not exist yet, except the current-reviews and history tables, which are added to.
+The mutual-friend jobs write the lines they cannot use to ``OUTPUT-rejected``.
+``load_file ... strict`` fails on a bad record instead of setting it aside.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from kith.operators.history import add_deliveries
 from kith.operators.mutual import mutual_counts
 from kith.operators.upsert import upsert_latest
 from kith.plans.mutual_queries import top_pairs_with_profiles
@@ -33,24 +38,33 @@ from kith.plans.review_queries import (
     most_rated_then_listed,
     most_reviewed_listed,
 )
-from kith.sources.adjacency import read_adjacency, write_adjacency
+from kith.sources.adjacency import parse_adjacency, rejected_adjacency_lines, write_adjacency
+from kith.sources.delimited import load_file
 from kith.sources.profiles import read_members, read_venues
 from kith.sources.reviews import read_reviews_raw, write_typed_reviews
 from kith.sources.sinks import pair_lines, write_csv, write_tsv
+from kith.sources.text import read_lines
+
+
+def _adjacency(spark, lines_path, output):
+    """The typed adjacency, with unusable lines written beside the output."""
+    lines = read_lines(spark, lines_path)
+    rejected_adjacency_lines(lines).write.mode("errorifexists").parquet(output.rstrip("/") + "-rejected")
+    return parse_adjacency(lines)
 
 
 def _mutual_all(spark, adjacency, output):
-    counts = mutual_counts(read_adjacency(spark, adjacency), mode="all")
+    counts = mutual_counts(_adjacency(spark, adjacency, output), mode="all")
     pair_lines(counts).write.mode("errorifexists").text(output)
 
 
 def _mutual_paired(spark, adjacency, output):
-    write_csv(mutual_counts(read_adjacency(spark, adjacency), mode="paired"), output)
+    write_csv(mutual_counts(_adjacency(spark, adjacency, output), mode="paired"), output)
 
 
 def _top_pairs(mode, writer):
     def run(spark, adjacency, users, output):
-        counts = mutual_counts(read_adjacency(spark, adjacency), mode=mode)
+        counts = mutual_counts(_adjacency(spark, adjacency, output), mode=mode)
         writer(top_pairs_with_profiles(counts, read_members(spark, users)), output, single_file=True)
 
     return run
@@ -79,6 +93,16 @@ def _upsert_latest(spark, reviews, table):
     upsert_latest(read_reviews_raw(spark, reviews), table, key="review_id", order="loaded_at")
 
 
+def _load_file(spark, source, path, typed, rejected, strict=""):
+    if strict not in ("", "strict"):
+        raise ValueError(f"the last argument can only be 'strict', not {strict!r}")
+    load_file(spark, source, path, typed, rejected, strict=bool(strict))
+
+
+def _add_history(spark, reviews, table):
+    add_deliveries(read_reviews_raw(spark, reviews), table)
+
+
 PROGRAMS = {
     "mutual_friends_all": _mutual_all,
     "mutual_friends_paired": _mutual_paired,
@@ -90,7 +114,9 @@ PROGRAMS = {
     "user_rating_in_place_sql": _rating_in_place_sql,
     "ingest_adjacency": write_adjacency,
     "ingest_reviews": write_typed_reviews,
+    "load_file": _load_file,
     "upsert_latest_reviews": _upsert_latest,
+    "add_review_history": _add_history,
 }
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kith.operators.graph import both_directions, edge_common_counts, vertex_degrees
+from kith.operators.graph import both_directions, edge_common_counts, triangles, vertex_degrees
 from kith.session import Rounds, cut_lineage
 
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the smallest vertex it knows.  Every component keeps its connections
     throughout, and long chains collapse in a logarithmic number of rounds.  A
     round's minima are combined map-side, so a hub's neighbours never have to
-    meet in one task.
+    meet in one task.  Ids may be of any type that has an order.
     """
     rounds = Rounds(edges.sparkSession, "components")
     links = rounds.keep(
@@ -65,6 +65,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(roots).select("user_id", F.col("root").alias("component"))
 
 
+def friend_circles(edges: DataFrame) -> DataFrame:
+    """``(user_id, friend_id, circle, circle_size)``: each user's friends, sorted into circles.
+
+    A user's circles are the components of the graph between their friends, the
+    user left out, named by their smallest id.  Two friends of u are friends of each
+    other exactly when the three form a triangle, so all users' circles are the
+    components of one graph whose vertices are (user, friend) pairs.
+    """
+    corners = triangles(edges)
+    around = [
+        corners.select(F.struct(F.col(u).alias("user_id"), F.col(v).alias("friend_id")).alias("user1"),
+                       F.struct(F.col(u).alias("user_id"), F.col(w).alias("friend_id")).alias("user2"))
+        for u, v, w in (("a", "b", "c"), ("b", "a", "c"), ("c", "a", "b"))
+    ]
+    linked = connected_components(around[0].unionByName(around[1]).unionByName(around[2])).select(
+        "user_id.*", F.col("component.friend_id").alias("circle")
+    )
+    friends = both_directions(edges).select(F.col("src").alias("user_id"), F.col("dst").alias("friend_id"))
+    named = friends.join(linked, ["user_id", "friend_id"], "left").withColumn("circle", F.coalesce("circle", "friend_id"))
+    sizes = named.groupBy("user_id", "circle").agg(F.count(F.lit(1)).alias("circle_size"))
+    return named.join(sizes, ["user_id", "circle"]).select("user_id", "friend_id", "circle", "circle_size")
+
+
 def bfs_hops(edges: DataFrame, source: int) -> DataFrame:
     """``(user_id, hops)``: shortest-path length from ``source`` to each reachable vertex."""
     directed, rounds, fronts = directed_edges(edges), Rounds(edges.sparkSession, "hops"), Rounds(edges.sparkSession, "front")

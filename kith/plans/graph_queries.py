@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from kith.operators import graph, iterative
 from kith.operators.topk import top_k, top_k_per_group
 from kith.plans import inputs
-from kith.sources.adjacency import PARSED
+from kith.sources.adjacency import PARSED, parse_adjacency
+from kith.sources.tables import read_table
 
 
 def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +262,12 @@ def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame
     return iterative.label_propagation(inputs.graph_edges(spark, folder))
 
 
+def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """The circles among each user's friends, in the second friend network."""
+    lines = read_table(spark, folder, "circle_lines", "line")
+    return iterative.friend_circles(graph.undirected_edges(parse_adjacency(lines)))
+
+
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored friend lines, one row per line, as a single ``line`` column."""
     return inputs.friend_lines(spark, folder)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kith.functions.places import DEFAULT_PLACE, category_list, in_place, zip_code
 from kith.functions.ratings import parse_stars
-from kith.functions.times import utc_date, utc_month
+from kith.functions.times import utc_date, utc_month, utc_year
+from kith.operators.history import review_versions
 from kith.operators.topk import top_k, top_k_per_group
 from kith.plans import inputs
 from kith.sources.reviews import REVIEW_COLUMNS, rejected_reviews as _rejected, typed_reviews
@@ -348,3 +349,26 @@ def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
 def read_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """Venue records as ``(business_id, full_address, categories)``, all text."""
     return inputs.venues(spark, folder)
+
+
+def review_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each review with the period in which it was current."""
+    return review_versions(inputs.reviews(spark, folder))
+
+
+def yearly_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean stars of each business per year, beside those of its previous rated year.
+
+    Reviews count once, as last corrected.  The window sees one row per business
+    and year, so a popular business is no larger than others.
+    """
+    current = latest_reviews(spark, folder).select(
+        "business_id", utc_year("posted_at").alias("year"), parse_stars("stars").alias("r")
+    )
+    yearly = (
+        current.where("year is not null and r is not null")
+        .groupBy("business_id", "year")
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg("r").alias("mean_stars"))
+    )
+    before = F.lag("mean_stars").over(Window.partitionBy("business_id").orderBy("year"))
+    return yearly.withColumn("previous_mean", before)

@@ -166,3 +166,25 @@ SELECT p.user_id, p.business_id, mu + bi.b_i + bu.b_u AS predicted
 FROM (SELECT DISTINCT user_id, business_id FROM t) p
   JOIN bi USING (business_id) JOIN bu USING (user_id), mu
 """
+YEARLY_RATING_CHANGES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) = 1
+), yearly AS (
+  SELECT business_id, CAST(year(posted_at AT TIME ZONE 'UTC') AS INT) AS year,
+         count(*) AS ratings, avg({PARSED_STARS}) AS mean_stars
+  FROM latest WHERE posted_at IS NOT NULL AND {PARSED_STARS} IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, lag(mean_stars) OVER (PARTITION BY business_id ORDER BY year) AS previous_mean FROM yearly
+"""
+REVIEW_HISTORY_SQL = """
+WITH deliveries AS (SELECT DISTINCT * FROM reviews),
+marked AS (
+  SELECT *, row_number() OVER w > 1
+    AND user_id IS NOT DISTINCT FROM lag(user_id) OVER w AND business_id IS NOT DISTINCT FROM lag(business_id) OVER w
+    AND stars IS NOT DISTINCT FROM lag(stars) OVER w AND posted_at IS NOT DISTINCT FROM lag(posted_at) OVER w AS same
+  FROM deliveries WINDOW w AS (PARTITION BY review_id ORDER BY loaded_at)
+)
+SELECT review_id, CAST(row_number() OVER v AS INT) AS version, user_id, business_id, stars, posted_at,
+       loaded_at AS valid_from, lead(loaded_at) OVER v AS valid_to
+FROM marked WHERE NOT same WINDOW v AS (PARTITION BY review_id ORDER BY loaded_at)
+"""

@@ -114,3 +114,34 @@ def test_components_of_a_long_chain_and_a_large_hub(spark):
     pairs = [(i, i + 1) for i in range(10, 700)] + [(1000, i) for i in range(1001, 4000)]
     got = {r.user_id: r.component for r in iterative.connected_components(_edges_df(spark, pairs)).collect()}
     assert got == {i: 10 for i in range(10, 701)} | {i: 1000 for i in range(1000, 4000)}
+
+
+def _circles(edges):
+    """Each user's friends grouped by who is connected without that user, in plain Python."""
+    around = {}
+    for a, b in edges:
+        around.setdefault(a, set()).add(b)
+        around.setdefault(b, set()).add(a)
+    rows = set()
+    for user, friends in around.items():
+        left = set(friends)
+        while left:
+            circle, waiting = set(), [min(left)]
+            while waiting:
+                at = waiting.pop()
+                if at in left:
+                    left.remove(at)
+                    circle.add(at)
+                    waiting.extend(around[at] & left)
+            rows |= {(user, f, min(circle), len(circle)) for f in circle}
+    return rows
+
+
+def test_friend_circles(spark):
+    rng = random.Random(5)
+    hub = {(0, i) for i in range(1, 40)}
+    edges = hub | {tuple(sorted(rng.sample(range(1, 40), 2))) for _ in range(60)}
+    table = spark.createDataFrame(sorted(edges), "user1 bigint, user2 bigint")
+    found = iterative.friend_circles(table).select("user_id", "friend_id", "circle", "circle_size")
+    assert {tuple(r) for r in found.collect()} == _circles(edges)
+    assert iterative.friend_circles(table.limit(0)).count() == 0

@@ -29,9 +29,12 @@ CASES = {
     "duplicate_profiles": (graph_queries.duplicate_profiles, graph_sql.DUPLICATE_PROFILES_SQL),
     "mutual_friends_all": (mutual_queries.mutual_friends_all, graph_sql.MUTUAL_FRIENDS_ALL_SQL),
     "mutual_friends_paired": (mutual_queries.mutual_friends_paired, graph_sql.MUTUAL_FRIENDS_PAIRED_SQL),
+    "top_pairs_paired": (mutual_queries.top_pairs_paired, graph_sql.TOP_PAIRS_PAIRED_SQL),
     "top_pairs_all": (mutual_queries.top_pairs_all, graph_sql.TOP_PAIRS_ALL_SQL),
     "read_reviews": (review_queries.read_reviews, review_sql.READ_REVIEWS_SQL),
     "venue_conflicts": (review_queries.venue_conflicts, review_sql.VENUE_CONFLICTS_SQL),
+    "review_history": (review_queries.review_history, review_sql.REVIEW_HISTORY_SQL),
+    "yearly_rating_changes": (review_queries.yearly_rating_changes, review_sql.YEARLY_RATING_CHANGES_SQL),
     "latest_reviews": (review_queries.latest_reviews, review_sql.LATEST_REVIEWS_SQL),
     "duplicate_review_ids": (review_queries.duplicate_review_ids, review_sql.DUPLICATE_REVIEW_IDS_SQL),
     "top_businesses_join_first": (review_queries.top_businesses_join_first, review_sql.TOP_BUSINESSES_JOIN_FIRST_SQL),
