@@ -28,13 +28,9 @@ def split_fields(text: Column | str, sep: str) -> Column:
     made only of separators gives an empty array.
     """
     s = _col(text)
-    pattern = re.escape(sep)
-    stripped = F.regexp_replace(s, rf"(?:{pattern})+\z", "")
-    return (
-        F.when(s.isNull(), F.lit(None))
-        .when((stripped == "") & (s != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern))
-    )
+    parts = F.split(s, re.escape(sep))
+    filled = F.array_max(F.transform(parts, lambda field, at: F.when(field != "", at + 1)))
+    return F.when(s == "", parts).otherwise(F.slice(parts, F.lit(1), F.coalesce(filled, F.lit(0))))
 
 
 def is_id_text(text: Column | str) -> Column:

@@ -25,8 +25,8 @@ def test_records_are_split_or_set_aside(spark):
     assert _split(spark, "reviews", "r::u::b:: 4.0 ", "r::u::b::five", "r::u::b", "r::::b::4") == [
         (["r", "u", "b", " 4.0 "], None), (None, "number"), (None, "short"), (["r", "", "b", "4"], None),
     ]
-    assert _split(spark, "businesses", "b::1 Oak St::List()::", "b::1 Oak St::") == [
-        (["b", "1 Oak St", "List()"], None), (None, "short"),
+    assert _split(spark, "businesses", "b::1 Oak St::List()::", "b::1 Oak St::", "b::1 Oak St:::") == [
+        (["b", "1 Oak St", "List()"], None), (None, "short"), (["b", "1 Oak St", ":"], None),
     ]
 
 
