@@ -19,6 +19,9 @@ the classic layouts (``user<TAB>f1,f2``; ``id,first,last,address``;
 ``id::address::categories``; ``id::user::business::stars``).  Outputs must
 not exist yet, except the current-reviews and history tables, which are added to.
 The mutual-friend jobs write the lines they cannot use to ``OUTPUT-rejected``.
+Jobs that read text files of users, businesses or reviews list records that lack
+fields or a number, with the reason, in ``OUTPUT-bad-users`` and so on; what such a
+record lacks counts as null.
 ``load_file ... strict`` fails on a bad record instead of setting it aside.
 """
 
@@ -39,11 +42,11 @@ from kith.plans.review_queries import (
     most_reviewed_listed,
 )
 from kith.sources.adjacency import parse_adjacency, rejected_adjacency_lines, write_adjacency
-from kith.sources.delimited import load_file
+from kith.sources.delimited import load_file, split_records
 from kith.sources.profiles import read_members, read_venues
 from kith.sources.reviews import read_reviews_raw, write_typed_reviews
 from kith.sources.sinks import pair_lines, write_csv, write_tsv
-from kith.sources.text import read_lines
+from kith.sources.text import is_table_path, read_lines
 
 
 def _adjacency(spark, lines_path, output):
@@ -53,6 +56,14 @@ def _adjacency(spark, lines_path, output):
     return parse_adjacency(lines)
 
 
+def _list_bad_records(spark, output, **paths):
+    """Write the bad records of each text file beside the output."""
+    for source, path in paths.items():
+        if not is_table_path(path):
+            bad = split_records(read_lines(spark, path, "record"), source).where("problem is not null")
+            bad.select("record", "problem").write.mode("errorifexists").parquet(f"{output.rstrip('/')}-bad-{source}")
+
+
 def _mutual_all(spark, adjacency, output):
     counts = mutual_counts(_adjacency(spark, adjacency, output), mode="all")
     pair_lines(counts).write.mode("errorifexists").text(output)
@@ -64,6 +75,7 @@ def _mutual_paired(spark, adjacency, output):
 
 def _top_pairs(mode, writer):
     def run(spark, adjacency, users, output):
+        _list_bad_records(spark, output, users=users)
         counts = mutual_counts(_adjacency(spark, adjacency, output), mode=mode)
         writer(top_pairs_with_profiles(counts, read_members(spark, users)), output, single_file=True)
 
@@ -71,20 +83,24 @@ def _top_pairs(mode, writer):
 
 
 def _top_join_first(spark, reviews, businesses, output):
+    _list_bad_records(spark, output, businesses=businesses, reviews=reviews)
     top = most_reviewed_listed(read_reviews_raw(spark, reviews), read_venues(spark, businesses))
     write_tsv(top, output, single_file=True)
 
 
 def _top_limit_first(spark, businesses, reviews, output):
+    _list_bad_records(spark, output, businesses=businesses, reviews=reviews)
     top = most_rated_then_listed(read_reviews_raw(spark, reviews), read_venues(spark, businesses))
     write_csv(top, output, single_file=True)
 
 
 def _rating_in_place(spark, businesses, reviews, output):
+    _list_bad_records(spark, output, businesses=businesses, reviews=reviews)
     write_tsv(mean_rating_in_place(read_reviews_raw(spark, reviews), read_venues(spark, businesses)), output)
 
 
 def _rating_in_place_sql(spark, businesses, reviews, output):
+    _list_bad_records(spark, output, businesses=businesses, reviews=reviews)
     means = mean_rating_in_place_sql(spark, read_reviews_raw(spark, reviews), read_venues(spark, businesses))
     write_csv(means, output)
 

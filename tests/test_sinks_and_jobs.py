@@ -71,3 +71,19 @@ def test_review_jobs_on_text(spark, scratch):
     assert main(["kith", "top_businesses_join_first", reviews, businesses, out3]) == 0
     # b9 has no venue row, so it drops out before the ranking
     assert [line.split("\t")[:2] for line in _read_parts(out3)][:2] == [["b1", "3"], ["b2", "2"]]
+
+
+def test_jobs_list_bad_records_beside_their_output(spark, scratch):
+    businesses, reviews = os.path.join(scratch, "b.txt"), os.path.join(scratch, "r.txt")
+    # invented records for the test, some of them deliberately broken
+    _write_text(businesses, ["b1::1 Oak StPalo Alto, CA 94301::List(Food)", "b2::2 Elm St"])
+    _write_text(reviews, ["r1::u1::b1::5.0", "r2::u1::b1::five", "r3::u2"])
+    bad = {"businesses": {("b2::2 Elm St", "short")}, "reviews": {("r2::u1::b1::five", "number"), ("r3::u2", "short")}}
+    for job, paths in [
+        ("top_businesses_limit_first", (businesses, reviews)),
+        ("user_rating_in_place_sql", (businesses, reviews)),
+    ]:
+        out = os.path.join(scratch, job)
+        assert main(["kith", job, *paths, out]) == 0
+        for source, expected in bad.items():
+            assert set(map(tuple, spark.read.parquet(f"{out}-bad-{source}").collect())) == expected
