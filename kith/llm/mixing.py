@@ -5,6 +5,10 @@ fitting rakes the cells' token weights: it scales them to the wanted shares of
 each property in turn until they stop moving.  Each document is then kept with the
 probability of its cell, so the sample has the wanted mixture in expectation.
 
+The cell that is wanted most, for the tokens it has, sets the rate of all others.  A few
+documents of a rare value must not do that, so the rarest cells are kept whole and
+the others raked among themselves.
+
 Only the table of cells is worked on repeatedly.  Documents are never shuffled as
 long as that table is small enough for Spark to broadcast by its measured size.
 """
@@ -33,6 +37,12 @@ TOPIC_CUES = {
 # Part of all tokens that may still move in the last sweep.
 TOLERANCE = 1e-5
 
+# The part of the sample that cells kept whole may make up.
+KEPT_WHOLE = 0.01
+
+# Lifts are told apart in so many steps for each doubling.
+LIFT_STEPS = 8
+
 
 def topic_of(text: Column, cues: dict[str, tuple[str, ...]] = TOPIC_CUES) -> Column:
     """The first topic with a cue in the text, else ``general``; null counts as empty."""
@@ -69,11 +79,10 @@ def with_target(cells: DataFrame, dimension: str, target: float | dict) -> DataF
     return cells.join(wanted, F.col(dimension).eqNullSafe(F.col("value")), "left").drop("value")
 
 
-def rake(cells: DataFrame, targets: dict[str, float | dict]) -> DataFrame:
-    """``cells`` with ``probability``: how likely a document of the cell is kept.
+def lifted(cells: DataFrame, targets: dict[str, float | dict]) -> DataFrame:
+    """``cells`` with ``weight``, their part of the wanted mixture, and ``lift``, that part over the part they have.
 
-    ``cells`` has a column per key of ``targets``, and ``tokens``.  Where the
-    targets contradict each other, the weights settle between them.
+    Where the targets contradict each other, the weights settle between them.
     """
     rounds = Rounds(cells.sparkSession, "cells")
     cells = rounds.keep(cells)
@@ -92,9 +101,39 @@ def rake(cells: DataFrame, targets: dict[str, float | dict]) -> DataFrame:
         swept = rounds.keep(swept)
         moved = swept.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
         cells = swept.drop("before")
-    lift = F.col("weight") * total / F.col("tokens")
-    highest = cells.agg(F.max(lift)).first()[0] or 1.0
-    return cells.select(*targets, (lift / highest).alias("probability"))
+    return cells.select(*targets, "tokens", "weight", (F.col("weight") * total / F.col("tokens")).alias("lift"))
+
+
+def kept_whole(cells: DataFrame) -> Column:
+    """Whether a cell of ``lifted`` is kept whole.
+
+    These are the cells of the highest lifts, as far as they make up ``KEPT_WHOLE`` of the sample at most.
+    """
+    step = F.floor(F.log2("lift") * LIFT_STEPS)
+    held = F.sum(F.col("weight") / F.col("lift"))
+    sums = cells.where("lift > 0").groupBy(step.alias("step")).agg(F.sum("weight"), held)
+    wanted, held, lowest = 0.0, 0.0, None
+    for at, weight, tokens in sorted(sums.collect(), reverse=True):  # a row per step, however many cells there are
+        wanted, held = wanted + weight, held + tokens
+        others = max(0.0, 1 - wanted) / 2 ** (at / LIFT_STEPS)
+        if held <= KEPT_WHOLE * (held + others):
+            lowest = at
+    return F.lit(False) if lowest is None else (F.col("lift") > 0) & (step >= lowest)
+
+
+def rake(cells: DataFrame, targets: dict[str, float | dict]) -> DataFrame:
+    """``cells`` with ``probability``: how likely a document of the cell is kept.
+
+    ``cells`` has a column per key of ``targets``, and ``tokens``.
+    """
+    cells = lifted(cells, targets)
+    whole = kept_whole(cells)
+    rare = cells.where(whole)
+    if not rare.isEmpty():
+        cells = lifted(cells.where(~whole).select(*targets, "tokens"), targets)
+    highest = cells.agg(F.max("lift")).first()[0] or 1.0
+    others = cells.select(*targets, (F.col("lift") / highest).alias("probability"))
+    return others.unionByName(rare.select(*targets, F.lit(1.0).alias("probability")))
 
 
 def calibrated(documents: DataFrame, targets: dict[str, float | dict] = TARGETS) -> DataFrame:

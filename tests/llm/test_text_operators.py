@@ -182,6 +182,20 @@ def test_raked_sample_meets_the_target_shares(spark):
     assert mixing.sample(rows, targets).columns == rows.columns
 
 
+def test_stray_values_leave_the_sampling_rate_alone(spark):
+    texts = ["word " * 200] * 3000
+    columns = {"source": ["a", "a", "b"], "lang": ["en", "en", "en", "de"]}
+    rows = documents(spark, texts, **columns)
+    stray = spark.createDataFrame([(-1, "word " * 100, "new", "en"), (-2, "word", "a", "xx")], rows.schema)
+
+    def kept(found):
+        return found.agg(F.sum(F.col("probability") * F.col("n_tokens")) / F.sum("n_tokens")).first()[0]
+
+    alone, found = mixing.calibrated(rows), mixing.calibrated(rows.union(stray))
+    assert abs(kept(found) - kept(alone)) < 0.01
+    assert {r.probability for r in found.where("document.doc_id < 0").collect()} == {1.0}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults and sentences are made up for the test.
     pick = random.Random(8)
