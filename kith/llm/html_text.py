@@ -20,7 +20,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "datalist", "title"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+VOID = {
+    "area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
+    "source", "track", "wbr",
+}
+# An open head ends before any other start tag, and before visible text.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "table", "figure"}
 LINES = {
     "address", "article", "aside", "body", "center", "details", "dd", "div", "dt", "fieldset", "figcaption", "footer",
@@ -145,7 +150,8 @@ class Page(HTMLParser):
         self.close_last()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        here = self.open[-1]
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_last()
         if tag in CLOSES_PARAGRAPH and self.is_open({"p"}, {"td", "th", "table", "li", "button"}):
             self.close_through({"p"})
         if tag in IMPLIED_ENDS:
@@ -208,6 +214,8 @@ class Page(HTMLParser):
             outer.end_line(int(done.tag in PARAGRAPHS and not nested))
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.close_last()
         here = self.open[-1]
         if here.hidden:
             return

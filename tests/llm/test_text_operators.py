@@ -267,6 +267,12 @@ def test_page_layout():
     assert html_text.page_text("<div>" * 20_000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("body", ["<body><p>Hello", "<p>Hello", "\n Hello", "<img src=a>Hello", "</head>Hello"])
+def test_head_may_lack_its_end_tag(body):
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><noscript><link href=a></noscript><style>p {}</style>\n"
+    assert html_text.page_text(head + body) == "Hello"
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"], source=["a"], lang=["en"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
