@@ -19,7 +19,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "datalist", "title"}
+HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "datalist", "title"}
+# What a drawing holds but does not show in its place.  Of the rest, only the text of these elements is drawn.
+NOT_DRAWN = {"clippath", "defs", "desc", "marker", "mask", "metadata", "pattern", "symbol"}
+DRAWN_TEXT = {"text", "foreignobject"}
 VOID = {
     "area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
     "source", "track", "wbr",
@@ -115,8 +118,9 @@ def table_lines(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
 class Element:
     """An open element; ``flow`` is its own if it is laid out apart, else its parent's."""
 
-    def __init__(self, tag: str, flow: Flow, hidden: bool):
+    def __init__(self, tag: str, flow: Flow, hidden: bool, drawing: bool = False):
         self.tag, self.flow, self.hidden = tag, flow, hidden
+        self.drawing = drawing  # in a drawing, outside its text
         self.rows: list[list[tuple[list[str], int, int]]] = []
         self.number = 0
         self.spans = (1, 1)
@@ -173,8 +177,13 @@ class Page(HTMLParser):
         if not hidden and (tag in PARAGRAPHS or tag in LINES):
             nested = tag in ("ul", "ol") and self.depth["li"] > 0
             here.flow.end_line(int(tag in PARAGRAPHS and not nested))
+        if self.depth["svg"]:
+            hidden = hidden or tag in NOT_DRAWN or own.get("display") == "none" or own.get("visibility") == "hidden"
+            if not hidden and (tag in DRAWN_TEXT or tag == "tspan" and own.keys() & {"x", "y", "dy"}):
+                here.flow.inline.append(" ")  # it has a place of its own
         apart = tag in ("li", "td", "th", "pre", "blockquote")
-        element = Element(tag, Flow() if apart else here.flow, hidden)
+        drawing = tag == "svg" or here.drawing and tag not in DRAWN_TEXT
+        element = Element(tag, Flow() if apart else here.flow, hidden, drawing)
         element.spans = _span(own.get("colspan"), 1000), _span(own.get("rowspan"), 65534)
         self.open.append(element)
         self.depth[tag] += 1
@@ -195,6 +204,8 @@ class Page(HTMLParser):
         if done.hidden:
             return
         outer = self.open[-1].flow
+        if self.depth["svg"] and done.tag in DRAWN_TEXT:
+            outer.inline.append(" ")
         if done.tag in ("td", "th") and (table := self.innermost("table")) and table.rows:
             table.rows[-1].append((done.flow.finished(), *done.spans))
         elif done.tag == "table":
@@ -217,7 +228,7 @@ class Page(HTMLParser):
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.close_last()
         here = self.open[-1]
-        if here.hidden:
+        if here.hidden or here.drawing:
             return
         if self.depth["pre"]:
             first, *others = data.expandtabs().split("\n")

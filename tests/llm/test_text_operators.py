@@ -273,6 +273,15 @@ def test_head_may_lack_its_end_tag(body):
     assert html_text.page_text(head + body) == "Hello"
 
 
+def test_labels_of_drawings_are_text():
+    page = (
+        "<p>Sales<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><style>no</style>no<g><path d=a>"
+        "<text x=1>Jan<title>no</title></text><text x=2>F<tspan>eb</tspan><tspan dy=9>low</tspan></text></g>"
+        "<text display=none>no</text><foreignObject><b>M</b>ar</foreignObject>no</svg>by month"
+    )
+    assert html_text.page_text(page) == "Sales Jan Feb low Mar by month"
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"], source=["a"], lang=["en"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
