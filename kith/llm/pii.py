@@ -6,12 +6,18 @@ give it away even after it is removed, so the corpus decides which do: a word
 discloses an entity to the degree that seeing the word settles whether the entity
 is present (pointwise mutual information, as a share of the entity's own
 information content).  Words past the upper threshold are removed, those past the
-lower one replaced by a general term.  Only words next to an occurrence of the
-entity are touched, and only those seen with it in several documents.
+lower one replaced by a general term.
+
+Most entities occur once, so the evidence is pooled: a word also discloses an entity
+if it signals entities of that kind, whatever their values.  Neither a document nor
+its copies are evidence for its own words, or every word that occurs nowhere else
+would count.  Only a word that is itself part of an entity needs no other document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +26,12 @@ from kith.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Share of an entity's information that a word must give away, and the documents that must show it.
+# Share of an entity's information that a word must give away.
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
-LEAST_DOCUMENTS = 3
+
+# Documents without any signal that are added to those with a word, so that few documents prove little.
+SMOOTHING = 1.0
 
 # Characters on either side of an entity that are searched for disclosing words.
 REACH = 60
@@ -37,21 +45,21 @@ EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_HOST}++(?:\.{_HOST}++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-WORD = r"[\p{L}\p{M}]{4,}+"
+WORD = r"(?<![\p{L}\p{M}\p{N}_])[\p{L}\p{M}]{4,}+(?![\p{N}_])"
 
 _EDGE = "\x01"
 
 
-def matches(text: Column, pattern: str, kind: str, offset: Column | None = None) -> Column:
-    """Leftmost non-overlapping matches as spans, counted in code points from ``offset``."""
+def matches(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Leftmost non-overlapping matches as spans, counted in code points; only those whose value is ``wanted``."""
     pieces = F.split(F.regexp_replace(text, pattern, f"{_EDGE}$0{_EDGE}"), _EDGE)
-    at = F.lit(0).cast("long") if offset is None else offset.cast("long")
-    start = F.struct(at.alias("at"), F.lit(False).alias("inside"), F.array().cast(SPAN_TYPE).alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(False).alias("inside"), F.array().cast(SPAN_TYPE).alias("spans"))
 
     def step(so_far: Column, piece: Column) -> Column:
         end = so_far["at"] + F.char_length(piece)
         span = F.struct(F.lit(kind).alias("kind"), so_far["at"].alias("start"), end.alias("end"), piece.alias("value"))
-        spans = F.when(so_far["inside"], F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
+        taken = so_far["inside"] & wanted(piece) if wanted else so_far["inside"]
+        spans = F.when(taken, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
         return F.struct(end.alias("at"), (~so_far["inside"]).alias("inside"), spans.alias("spans"))
 
     return F.aggregate(pieces, start, step, lambda done: done["spans"])
@@ -74,6 +82,12 @@ def _is_card(span: Column) -> Column:
     return F.when(F.char_length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False)
 
 
+def without_marks(text: Column) -> Column:
+    """The text, null as empty, without the mark that splits it at matches; no pattern takes either character."""
+    plain = F.coalesce(text, F.lit(""))
+    return F.when(F.contains(plain, F.lit(_EDGE)), F.translate(plain, _EDGE, "\x02")).otherwise(plain)
+
+
 def find_entities(text: Column) -> Column:
     """Protected entities of each text, by kind and then by place.  Null counts as empty."""
     none = F.array().cast(SPAN_TYPE)
@@ -91,86 +105,97 @@ def find_entities(text: Column) -> Column:
             F.when(F.contains(t, F.lit("+")), phones).otherwise(none),
         )
 
-    plain = F.coalesce(text, F.lit(""))
-    # The mark that splits texts at matches must not occur in them; no pattern takes either character.
-    return once(F.when(F.contains(plain, F.lit(_EDGE)), F.translate(plain, _EDGE, "\x02")).otherwise(plain), found)
-
-
-def words_near(text: Column, entities: Column) -> Column:
-    """For each entity, the whole words within ``REACH`` characters that are not part of any entity."""
-
-    def near(span: Column) -> Column:
-        first = F.greatest(span["start"] - REACH, F.lit(0))
-        before = F.substr(text, (first + 1).cast("int"), (span["start"] - first).cast("int"))
-        after = F.substr(text, (span["end"] + 1).cast("int"), F.lit(REACH))
-        words = F.concat(matches(before, WORD, "term", first), matches(after, WORD, "term", span["end"]))
-        last = F.least(span["end"] + REACH, F.char_length(text).cast("long"))
-        cut_off = lambda w: ((w["start"] == first) & (first > 0)) | ((w["end"] == last) & (last < F.char_length(text)))
-        overlaps = lambda w: F.exists(entities, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"]))
-        return F.struct(
-            F.xxhash64(span["kind"], span["value"]).alias("entity"),
-            F.filter(words, lambda w: ~cut_off(w) & ~overlaps(w)).alias("words"),
-        )
+    return once(without_marks(text), found)
+
 
-    return F.transform(entities, near)
+def disclosing_words(text: Column, entities: Column, removed: Column, generalised: Column) -> Column:
+    """Spans of the words whose hashes are listed, without those that are part of an entity."""
+    hashed = lambda word: F.xxhash64(F.lower(word))
+    listed = lambda word: F.array_contains(removed, hashed(word)) | F.array_contains(generalised, hashed(word))
+    near = lambda w: F.exists(entities, lambda e: (e["start"] < w["end"] + REACH) & (w["start"] < e["end"] + REACH))
+    named = lambda w: w.withField("kind", F.when(F.array_contains(removed, hashed(w["value"])), "removed").otherwise("generalised"))
+    words = matches(without_marks(text), WORD, "term", listed)
+    part = lambda w: F.exists(entities, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"]))
+    return F.transform(F.filter(words, lambda w: ~part(w) & near(w)), named).cast(SPAN_TYPE)
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the distinct lower-case words of a text."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{M}]+")
-    return F.array_distinct(F.transform(F.filter(words, lambda w: F.char_length(w) >= 4), lambda w: F.xxhash64(w)))
+    words = F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}_]+")
+    return F.array_distinct(F.transform(F.filter(words, lambda w: w.rlike(r"^[\p{L}\p{M}]{4,}$")), lambda w: F.xxhash64(w)))
 
 
-def find_spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``(row_key, spans, terms)`` for every document that holds personal data.
+def disclosures(found: DataFrame, source: DataFrame) -> DataFrame:
+    """``(row_key, removed, generalised)``: hashes of the words that disclose an entity of a document.
 
-    ``row_key`` is ``row_key(id_column, text_column)`` of the document.  ``spans``
-    are its entities, ``terms`` the disclosing words: their kind is ``removed`` or
-    ``generalised``.  Documents without personal data have no row.
+    ``found`` has the documents with entities, and how many ``copies`` of each there are in ``source``.
     """
-    source = documents.select(
-        row_key(id_column, text_column).alias("row_key"), F.coalesce(text_column, F.lit("")).alias("text")
-    )
-    spans = source.select("row_key", "text", find_entities(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    found = cut_lineage(
-        spans.select("row_key", "spans", words_near(F.col("text"), F.col("spans")).alias("near")).dropDuplicates(["row_key"])
-    )
-    mentions = found.select("row_key", F.explode("near").alias("near")).select(
-        "row_key", "near.entity", F.explode("near.words").alias("word")
-    ).withColumn("term", F.xxhash64(F.lower("word.value")))
-
-    total = source.count()
-    with_entity = (
-        found.select(F.explode(F.array_distinct(F.transform("near", lambda n: n["entity"]))).alias("entity"))
-        .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    total = float(max(source.count(), 1))
+    kind, value = lambda s: F.xxhash64(s["kind"]), lambda s: F.xxhash64(s["kind"], s["value"])
+    values, terms = F.array_distinct(F.transform("spans", value)), word_hashes(F.col("text"))
+    # Copies hold the same entities, and the same word has the lowest hash.
+    origin = F.xxhash64(F.array_sort(values), F.array_min(terms))
+    rows = found.select("row_key", "copies", "spans", terms.alias("terms"), origin.alias("origin"))
+    # What a word can signal: an entity of some kind, or one with a certain value.
+    signals = F.array_distinct(F.concat(F.transform("spans", kind), F.transform("spans", value)))
+    present = rows.select("row_key", F.explode(signals).alias("signal"), "copies")
+    with_signal = present.groupBy("signal").agg(F.sum("copies").alias("n_signal")).where(F.col("n_signal") < total)
+    repeated = present.join(with_signal.where("n_signal > 1"), "signal").select("row_key", "signal")
+    beside = repeated.join(rows.select("row_key", F.explode("terms").alias("term")), "row_key").withColumn("inside", F.lit(0))
+    inside = (
+        rows.select("row_key", F.explode("spans").alias("span"))
+        .select("row_key", value(F.col("span")).alias("signal"), F.explode(word_hashes(F.col("span.value"))).alias("term"))
+        .withColumn("inside", F.lit(1))
     )
+    pairs = beside.unionByName(inside).groupBy("row_key", "signal", "term").agg(F.max("inside").alias("inside"))
     together = (
-        mentions.select("row_key", "entity", "term").distinct()
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-        .where(F.col("n_both") >= LEAST_DOCUMENTS)
+        pairs.join(rows.select("row_key", "copies", "origin"), "row_key")
+        .groupBy("signal", "term", "origin").agg(F.sum("copies").alias("copies"), F.max("inside").alias("inside"))
+        .groupBy("signal", "term").agg(
+            F.sum("copies").alias("n_both"),
+            (F.count(F.lit(1)) - 1 + F.max("inside")).alias("n_others"),
+        )
+        .where("n_others > 0")
     )
     with_term = (
         source.select(F.explode(word_hashes(F.col("text"))).alias("term")).groupBy("term")
         .agg(F.count(F.lit(1)).alias("n_term"))
     )
-    information = F.log(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    shared = F.log(F.lit(float(max(total, 1))) * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    chance = F.col("n_signal") / total
+    without = F.col("n_term") - F.col("n_both")
+    seen = (F.col("n_others") + SMOOTHING * chance) / (F.col("n_others") + without + SMOOTHING)
     disclosing = (
-        together.join(with_entity, "entity").join(with_term, "term")
-        .where(information > 0)
-        .select("entity", "term", (shared / information).alias("share"))
+        together.join(with_signal, "signal").join(with_term, "term")
+        .select("signal", "term", (F.log(seen / chance) / -F.log(chance)).alias("share"))
         .where(F.col("share") >= GENERALISE_AT)
     )
-    kind = F.when(F.max("share") >= REMOVE_AT, "removed").otherwise("generalised")
-    terms = (
-        mentions.join(disclosing, ["entity", "term"])
-        .groupBy("row_key", "word").agg(kind.alias("kind"))
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct("word.start", "word.end", "kind", "word.value"))).alias("terms"))
-        .select("row_key", F.transform("terms", lambda t: F.struct(t["kind"], t["start"], t["end"], t["value"])).cast(SPAN_TYPE).alias("terms"))
+    past_upper = F.col("share") >= REMOVE_AT
+    return (
+        pairs.join(disclosing, ["signal", "term"]).groupBy("row_key", "term").agg(F.max("share").alias("share"))
+        .groupBy("row_key").agg(
+            F.collect_list(F.when(past_upper, F.col("term"))).alias("removed"),
+            F.collect_list(F.when(~past_upper, F.col("term"))).alias("generalised"),
+        )
+    )
+
+
+def find_spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``(row_key, spans, terms)`` for every document that holds personal data.
+
+    ``row_key`` is ``row_key(id_column, text_column)`` of the document.  ``spans``
+    are its entities, ``terms`` the disclosing words: their kind is ``removed`` or
+    ``generalised``.  Documents without personal data have no row.
+    """
+    source = documents.select(
+        row_key(id_column, text_column).alias("row_key"), F.coalesce(text_column, F.lit("")).alias("text")
+    )
+    found = cut_lineage(
+        source.select("row_key", "text", find_entities(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+        .groupBy("row_key").agg(F.first("text").alias("text"), F.first("spans").alias("spans"), F.count(F.lit(1)).alias("copies"))
     )
-    return found.join(terms, "row_key", "left").select(
-        "row_key", "spans", F.coalesce("terms", F.array().cast(SPAN_TYPE)).alias("terms")
+    terms = disclosing_words(F.col("text"), F.col("spans"), F.col("removed"), F.col("generalised"))
+    return found.join(disclosures(found, source), "row_key", "left").select(
+        "row_key", "spans", F.when(F.col("removed").isNull(), F.array().cast(SPAN_TYPE)).otherwise(terms).alias("terms")
     )
 
 

@@ -164,6 +164,15 @@ def test_disclosing_words_go_only_where_they_disclose(spark):
     assert [got[i] for i in range(5, 207)] == texts[5:]
 
 
+def test_names_beside_rare_entities_are_found_in_other_documents(spark):
+    # The person and the addresses are made up for the test.
+    private = [f"ordinary things Quartermain a{i}@corp.example happen about here" for i in range(4)]
+    texts = private + ["ordinary things happen about here"] * 300 + ["unique words stay with b@corp.example"]
+    got = {r.doc_id: r.text for r in pii.sanitise(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(4)] == ["ordinary things [WORD] [EMAIL] happen about here"] * 4
+    assert got[304] == "unique words stay with [EMAIL]"
+
+
 def test_raked_sample_meets_the_target_shares(spark):
     pick = random.Random(7)
     texts = ["word " * pick.randrange(1, 60) for _ in range(6000)] + [None]
