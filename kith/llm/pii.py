@@ -33,9 +33,6 @@ REMOVE_AT = 0.95
 # Documents without any signal that are added to those with a word, so that few documents prove little.
 SMOOTHING = 1.0
 
-# Characters on either side of an entity that are searched for disclosing words.
-REACH = 60
-
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 # A match may begin where the last one ended or where its leading run begins; the
@@ -45,7 +42,7 @@ EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_HOST}++(?:\.{_HOST}++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-WORD = r"(?<![\p{L}\p{M}\p{N}_])[\p{L}\p{M}]{4,}+(?![\p{N}_])"
+WORD = r"(?<![\p{L}\p{M}\p{N}_])[\p{L}\p{M}]++(?![\p{N}_])"
 
 _EDGE = "\x01"
 
@@ -112,17 +109,16 @@ def disclosing_words(text: Column, entities: Column, removed: Column, generalise
     """Spans of the words whose hashes are listed, without those that are part of an entity."""
     hashed = lambda word: F.xxhash64(F.lower(word))
     listed = lambda word: F.array_contains(removed, hashed(word)) | F.array_contains(generalised, hashed(word))
-    near = lambda w: F.exists(entities, lambda e: (e["start"] < w["end"] + REACH) & (w["start"] < e["end"] + REACH))
     named = lambda w: w.withField("kind", F.when(F.array_contains(removed, hashed(w["value"])), "removed").otherwise("generalised"))
     words = matches(without_marks(text), WORD, "term", listed)
     part = lambda w: F.exists(entities, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"]))
-    return F.transform(F.filter(words, lambda w: ~part(w) & near(w)), named).cast(SPAN_TYPE)
+    return F.transform(F.filter(words, lambda w: ~part(w)), named).cast(SPAN_TYPE)
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the distinct lower-case words of a text."""
     words = F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}_]+")
-    return F.array_distinct(F.transform(F.filter(words, lambda w: w.rlike(r"^[\p{L}\p{M}]{4,}$")), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(F.filter(words, lambda w: w.rlike(r"^[\p{L}\p{M}]+$")), lambda w: F.xxhash64(w)))
 
 
 def disclosures(found: DataFrame, source: DataFrame) -> DataFrame:

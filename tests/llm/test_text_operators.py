@@ -173,6 +173,14 @@ def test_names_beside_rare_entities_are_found_in_other_documents(spark):
     assert got[304] == "unique words stay with [EMAIL]"
 
 
+def test_short_and_distant_names_disclose_too(spark):
+    # The person and the addresses are made up for the test.
+    rest = "ordinary things happen about here " * 20
+    texts = [f"Lee {rest}a{i}@corp.example" for i in range(4)] + [rest] * 300
+    got = {r.doc_id: r.text for r in pii.sanitise(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(4)] == [f"[WORD] {rest}[EMAIL]"] * 4
+
+
 def test_raked_sample_meets_the_target_shares(spark):
     pick = random.Random(7)
     texts = ["word " * pick.randrange(1, 60) for _ in range(6000)] + [None]
