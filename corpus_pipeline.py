@@ -26,10 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, "doc_id", "text", words_per_shingle=4, max_bits=4)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, null ids last.
+
+    Ids may be missing or shared, so a row is known by its id and a hash of all its columns.
+    Only rows that agree in everything share a key, and one of them is kept.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash"))
+    keyed = docs.withColumn("row_key", key)
+    groups = simhash.near_duplicate_groups(keyed, "row_key", "text", words_per_shingle=4, max_bits=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
