@@ -27,10 +27,10 @@ DIMENSIONS = ("source", "lang", "topic")
 # Wanted shares: an exponent below 1 flattens the shares found; a dict names shares by value.
 TARGETS: dict[str, float | dict] = {"source": 0.8, "lang": 0.8, "topic": 0.9}
 
-# A document belongs to the first topic of which it holds a cue.
+# A document belongs to the first topic of which it holds a cue.  Contact details may have been masked.
 TOPIC_CUES = {
     "legal": ("icense", "opyright", "arranty"),
-    "contact": ("@",),
+    "contact": ("@", "[EMAIL]", "[PHONE]"),
     "tabular": (" | ",),
 }
 

@@ -213,6 +213,13 @@ def test_stray_values_leave_the_sampling_rate_alone(spark):
     assert {r.probability for r in found.where("document.doc_id < 0").collect()} == {1.0}
 
 
+def test_masked_contact_details_keep_their_topic(spark):
+    # The address and the number are made up for the test.
+    rows = documents(spark, ["write to a@corp.example", "call +49 170 1234567", "neither"])
+    topics = pii.sanitise(rows).select("doc_id", mixing.topic_of(F.col("text")).alias("topic")).collect()
+    assert {r.doc_id: r.topic for r in topics} == {0: "contact", 1: "contact", 2: "general"}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults and sentences are made up for the test.
     pick = random.Random(8)
