@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, html_text, language_model, minhash, mixing, pii, simhash, topk, toxicity
+from kith.llm import bpe, html_text, language_model, minhash, mixing, pii, setsketch, simhash, topk, toxicity
 from kith.sources.tables import read_table
 
 
@@ -116,3 +116,10 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity",
     )
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles, and which one of each is kept."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    groups = setsketch.near_duplicate_groups(documents, "doc_id", "text", words_per_shingle=5, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
