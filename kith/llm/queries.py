@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, html_text, language_model, minhash, mixing, pii, setsketch, simhash, topk, toxicity
+from kith.llm import bpe, html_text, language_model, minhash, mixing, phrases, pii, setsketch, simhash, topk, toxicity
 from kith.sources.tables import read_table
 
 
@@ -123,3 +123,8 @@ def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents", "doc_id", "text")
     groups = setsketch.near_duplicate_groups(documents, "doc_id", "text", words_per_shingle=5, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents", "doc_id", "text", "lang"), per_language=2000)
