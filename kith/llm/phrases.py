@@ -33,9 +33,9 @@ LEAST_COUNT = 30
 MOST_WORDS = 4
 UNKNOWN_LANGUAGE = "und"
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 10 << 20
 # Text whose phrases make up one range.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 10 << 20
 
 # Ends a piece of text.  No UTF-8 text holds this byte.
 CUT = b"\xff"
@@ -107,16 +107,24 @@ class CountAutomaton:
             low, high = np.where(found, ends[at], 0), np.where(found, ends[at + 1] if len(labels) else 0, 0)
 
     def packed(self) -> bytes:
+        """Sizes, labels, then fans and counts in a byte each; those from 255 on follow in full."""
         sizes = np.array([len(self.labels), *map(len, self.labels)], np.int64)
-        return b"".join(part.tobytes() for part in (sizes, *self.labels, *(f.astype(np.int64) for f in self.fans), self.counts))
+        numbers = np.concatenate([*self.fans, self.counts]).astype(np.int64)
+        small = np.minimum(numbers, 255).astype(np.uint8)
+        return b"".join(part.tobytes() for part in (sizes, *self.labels, small, numbers[small == 255]))
 
     @classmethod
     def unpacked(cls, data: bytes) -> CountAutomaton:
         depth = int(np.frombuffer(data, np.int64, 1)[0])
         sizes = np.frombuffer(data, np.int64, depth, 8).tolist()
-        numbers, cuts = np.frombuffer(data, np.int64, -1, 8 * (depth + 1)), np.cumsum(sizes + sizes[:-1])
-        parts = np.split(numbers, cuts)
-        return cls([labels.view(np.uint64) for labels in parts[:depth]], parts[depth:-1], parts[-1])
+        labels = np.frombuffer(data, np.uint64, sum(sizes), 8 * (depth + 1))
+        at = 8 * (depth + 1 + len(labels))
+        small = np.frombuffer(data, np.uint8, len(labels), at)
+        numbers = small.astype(np.int64)
+        numbers[small == 255] = np.frombuffer(data, np.int64, -1, at + len(small)) if len(data) > at + len(small) else 0
+        cuts = np.cumsum(sizes)[:-1]
+        *fans, counts = np.split(numbers, cuts)
+        return cls(np.split(labels, cuts), fans, counts)
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -124,9 +132,18 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def short_hash(hashes: np.ndarray) -> np.ndarray:
+    """Enough to tell a shard's frequent pairs; a pair taken for one by chance is only counted in vain."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def range_of(paths: np.ndarray, ranges: int) -> np.ndarray:
-    """Where phrases belong: by the first word and, so that common words are split, the first byte of the second."""
-    second = paths[:, 1] >> np.uint64(56) if paths.shape[1] > 1 else np.zeros(len(paths), np.uint64)
+    """Where phrases belong: by the first word and the first bits of the second.
+
+    The bits split the phrases that begin with a common word; there are more of them the more ranges there are.
+    """
+    bits = max(1, ranges.bit_length() - 2)
+    second = paths[:, 1] >> np.uint64(64 - bits) if paths.shape[1] > 1 else np.zeros(len(paths), np.uint64)
     return ((pair_hash(paths[:, 0], second) >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
 
 
@@ -186,14 +203,14 @@ def short_phrases(shard: pd.DataFrame, ranges: int) -> pd.DataFrame:
     words, names, hashes, counts = words_of(shard)
     singles = _by_range(hashes[:, None], counts, ranges)
     at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
-    first, second, _, counts = _counted(words[at], words[at + 1])
-    pairs = _by_range(np.stack([hashes[first], hashes[second]], axis=1), counts, ranges)
+    first, second, _, n = _counted(words[at], words[at + 1])
+    pairs = _by_range(np.stack([hashes[first], hashes[second]], axis=1), n, ranges)
     rows = []
     for place in singles.keys() | pairs.keys():
-        own, automaton = singles.get(place, ([], None))
-        rows.append((place, int(shard["shard"].iloc[0]), automaton and automaton.packed(), [names[i] for i in own],
+        own = singles[place][0] if place in singles else []
+        rows.append((place, int(shard["shard"].iloc[0]), CUT.join(names[i] for i in own), counts[own].tobytes() if len(own) else b"",
                      pairs[place][1].packed() if place in pairs else None))
-    return pd.DataFrame(rows, columns=["range", "shard", "singles", "names", "pairs"])
+    return pd.DataFrame(rows, columns=["range", "shard", "names", "counts", "pairs"])
 
 
 def united_short(group: pd.DataFrame, least: int) -> pd.DataFrame:
@@ -201,16 +218,19 @@ def united_short(group: pd.DataFrame, least: int) -> pd.DataFrame:
 
     The row without a shard holds what is frequent; languages stay whatever their size.
     """
-    rows, held = [], group.dropna(subset=["singles"])
-    singles, names = b"", []
-    if len(held):
-        known = {name: None for row in held["names"] for name in row}
-        total = CountAutomaton.united([CountAutomaton.unpacked(data) for data in held["singles"]])
-        by_hash = {xxhash.xxh64_intdigest(name): name for name in known}
-        named = [by_hash[word] for word in total.labels[0].tolist()]
+    rows, words = [], group[group["names"].str.len() > 0]
+    singles, names = b"", b""
+    if len(words):
+        known, shards = {}, []
+        for listed, counts in zip(words["names"], words["counts"]):
+            own = {xxhash.xxh64_intdigest(name): name for name in listed.split(CUT)}
+            shards.append(CountAutomaton.built(np.array(list(own), np.uint64)[:, None], np.frombuffer(counts, np.int64)))
+            known.update(own)
+        total = CountAutomaton.united(shards)
+        named = [known[word] for word in total.labels[0].tolist()]
         kept = np.array([name.endswith(b" ") for name in named]) | (total.counts >= least)
-        names = [named[i] for i in np.flatnonzero(kept)]
         singles = CountAutomaton.built(total.paths()[kept], total.counts[kept]).packed()
+        names = CUT.join(named[i] for i in np.flatnonzero(kept))
     held = group.dropna(subset=["pairs"])
     pairs = b""
     if len(held):
@@ -222,7 +242,7 @@ def united_short(group: pd.DataFrame, least: int) -> pd.DataFrame:
             own = pair_hash(*automaton.paths().T)
             own = own[np.isin(own, hashes)]
             if len(own):
-                rows.append((int(shard), None, None, [], None, own.tobytes()))
+                rows.append((int(shard), None, None, None, None, short_hash(own).tobytes()))
     return pd.DataFrame([(None, int(group["range"].iloc[0]), singles, names, pairs, None), *rows],
                         columns=["shard", "range", "singles", "names", "pairs", "frequent"], dtype="object")
 
@@ -235,8 +255,8 @@ def long_phrases(shard: pd.DataFrame, frequent: pd.DataFrame, ranges: int) -> pd
     words, _, hashes, _ = words_of(shard)
     at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
     first, second, number, _ = _counted(words[at], words[at + 1])
-    wanted = np.concatenate([np.frombuffer(data, np.uint64) for data in frequent["frequent"]])
-    known = np.isin(pair_hash(hashes[first], hashes[second]), wanted)
+    wanted = np.concatenate([np.frombuffer(data, np.uint32) for data in frequent["frequent"]])
+    known = np.isin(short_hash(pair_hash(hashes[first], hashes[second])), wanted)
     state = np.full(len(words), -1)
     state[at] = np.where(known[number], number, -1)
     paths, parts = np.stack([first, second], axis=1), []
@@ -273,11 +293,11 @@ def frequent_phrases(documents: DataFrame, id_column: str, text_column: str, lan
     ).where("text IS NOT NULL")
     short = cut_lineage(
         placed.groupBy("shard")
-        .applyInPandas(lambda shard: short_phrases(shard, ranges), "range int, shard int, singles binary, names array<binary>, pairs binary")
+        .applyInPandas(lambda shard: short_phrases(shard, ranges), "range int, shard int, names binary, counts binary, pairs binary")
         .groupBy("range")
         .applyInPandas(
             lambda group: united_short(group, least),
-            "shard int, range int, singles binary, names array<binary>, pairs binary, frequent binary",
+            "shard int, range int, singles binary, names binary, pairs binary, frequent binary",
         )
     )
     long = (
@@ -366,9 +386,9 @@ def _named(phrases: DataFrame, totals: DataFrame, per_language: int) -> DataFram
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                if row.singles:
+                if row.names:
                     known = CountAutomaton.unpacked(row.singles)
-                    split = [name.rpartition(b" ") for name in row.names]
+                    split = [name.rpartition(b" ") for name in row.names.split(CUT)]
                     yield pd.DataFrame({
                         "word": known.labels[0].view(np.int64), "lang": pd.Series([a.decode() for a, _, _ in split], dtype="object"),
                         "text": pd.Series([b.decode() for _, _, b in split], dtype="object"), "n": known.counts,
