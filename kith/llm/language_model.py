@@ -1,15 +1,18 @@
-"""Word bigram model with interpolated modified Kneser-Ney smoothing.
-
-Spark counts the corpus; the model is a folder of sorted arrays which workers map
-into memory, so a worker holds only the pages it reads.  Words are known by a
-64-bit hash, and a word's place in the sorted hashes is its number.  A pair of
-numbers makes the key of a bigram, so bigrams sort by their first word and all
-sums over what follows a word are made where its bigrams are.
-
-Every array is cut into shards by ranges of its keys.  A shard is built by one task
-from counts that were summed before the shuffle, and written under its final name
-only when complete, so a repeated task does no harm.  The folder has to be one that
-all machines mount, as memory mapping needs a file system.
+"""Word n-gram model with interpolated modified Kneser-Ney smoothing.
+
+Spark counts the corpus; the model is a folder of sorted hash arrays which workers map
+into memory, so a worker holds only the pages it reads.  Words are known by a 64-bit hash,
+and a word's place in the sorted hashes is its number.  Phrases are counted as rows of
+numbers and stored by a hash.
+
+The longest phrases come first.  Phrases with the same context, that is all words but the
+last, are in one shard, where the sums over what follows the context are made.  Each
+different phrase then counts once for the phrase without its first word, which gives the
+next shorter ones, down to single words.
+
+A shard is built by one task from counts that were summed before the shuffle, and written
+under its final name only when complete, so a repeated task does no harm.  The folder has
+to be one that all machines mount, as memory mapping needs a file system.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +42,13 @@ CACHE_WORDS = 1_000_000
 # Texts are worked on together up to this many bytes.
 BYTES_PER_RUN = 8 << 20
 
+# Text whose phrases make up one shard.
+BYTES_PER_SHARD = 16 << 20
+
+ORDER = 3
+
 COUNTS = "shard int, keys binary, counts binary"
+PHRASES = "shard int, phrases binary, of_each array<long>"
 
 
 class WordHashes(dict):
@@ -118,22 +128,100 @@ class KneserNey:
     """A fitted model: the folder of its arrays, and the figures that are kept outside."""
 
     folder: str
-    shards: int
+    order: int
+    shard_bits: int
     words_in_shard: dict[int, int] = field(default_factory=dict)
     tokens: int = 0
     words: int = 0
     pairs: int = 0
-    pair_discounts: np.ndarray = None
-    word_discounts: np.ndarray = None
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)
     left_for_unseen: float = 1.0
 
+    @property
+    def shards(self) -> int:
+        return 1 << self.shard_bits
+
     def hash_borders(self) -> np.ndarray:
         return np.array([(i << 64) // self.shards for i in range(self.shards)], dtype=np.uint64)
 
     def number_borders(self) -> np.ndarray:
-        """First word number of each shard of pairs and of figures by word."""
+        """First word number of each shard of figures by word."""
         return np.array([i * self.words // self.shards for i in range(self.shards + 1)], dtype=np.uint64)
 
+    def shard_of(self, contexts: np.ndarray) -> np.ndarray:
+        return (contexts >> np.uint64(63 - self.shard_bits) >> np.uint64(1)).astype(np.int64)
+
+
+def distinct(columns: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Different phrases in order, given as one column of numbers per word, with their counts added up."""
+    state, known = columns[0], []
+    for column in columns[1:]:
+        keys, state = np.unique(state.astype(np.uint64) << np.uint64(32) | column.astype(np.uint64), return_inverse=True)
+        known.append(keys)
+    counts = np.bincount(state, counts, len(known[-1])).astype(np.int64)
+    words, at = [], np.arange(len(known[-1]))
+    for keys in reversed(known):
+        words.append(keys[at] & np.uint64(0xFFFFFFFF))
+        at = (keys[at] >> np.uint64(32)).astype(np.int64)
+    return [at.astype(np.uint64), *reversed(words)], counts
+
+
+def mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a context with one more word."""
+    value = (context + word.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    value = (value ^ (value >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    return value ^ (value >> np.uint64(31))
+
+
+def context_of(words: list[np.ndarray]) -> np.ndarray:
+    value = np.zeros(len(words[0]), np.uint64)
+    for column in words:
+        value = mixed(value, column)
+    return value
+
+
+def phrase_rows(model: KneserNey, columns: list[np.ndarray], counts: np.ndarray) -> pd.DataFrame:
+    """Different phrases and their counts as one packed row per shard."""
+    if len(columns) > 1:
+        shard = model.shard_of(context_of(columns[:-1]))
+    else:
+        shard = np.searchsorted(model.number_borders(), columns[0], side="right") - 1
+    order, pack = np.argsort(shard, kind="stable"), zstandard.ZstdCompressor(level=1).compress
+    cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    rows = []
+    for own in np.split(order, cuts[1:]) if len(order) else []:
+        data = b"".join([*(column[own].astype(np.uint32).tobytes() for column in columns), counts[own].tobytes()])
+        rows.append((int(shard[own[0]]), pack(data), None))
+    return pd.DataFrame(rows, columns=["shard", "phrases", "of_each"])
+
+
+def phrases_in(group: pd.DataFrame, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """All phrases of packed rows, end to end, and their counts."""
+    parts = []
+    for data in group["phrases"]:
+        data = zstandard.ZstdDecompressor().decompress(data)
+        n = len(data) // (4 * length + 8)
+        parts.append((*np.frombuffer(data, np.uint32, n * length).reshape(length, n), np.frombuffer(data, np.int64, n, 4 * n * length)))
+    *columns, counts = (np.concatenate(part) for part in zip(*parts))
+    return columns, counts
+
+
+def store_hashed(folder: str, name: str, shard: int, hashes: np.ndarray, figures: np.ndarray) -> None:
+    """Sorted hashes with a row of figures each.
+
+    The first bits of a hash choose a bucket of about eight; the next 32 are stored.  Equal rows of
+    figures are stored once.
+    """
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    bits = max(1, (len(hashes) // 8).bit_length())
+    starts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    _, first, codes = np.unique(context_of(list(figures.T)), return_index=True, return_inverse=True)
+    _save(folder, f"{name}.start", shard, starts)
+    _save(folder, f"{name}.hash", shard, (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
+    _save(folder, f"{name}.code", shard, codes[order].astype(np.min_scalar_type(len(first))))
+    _save(folder, f"{name}.figures", shard, figures[first])
+
 
 @lru_cache(maxsize=20_000)
 def _mapped(path: str) -> np.ndarray | None:
@@ -141,7 +229,7 @@ def _mapped(path: str) -> np.ndarray | None:
 
 
 class Arrays:
-    """Read access to the model's arrays.  All keys asked for must be sorted."""
+    """Read access to the model's arrays."""
 
     def __init__(self, model: KneserNey):
         self.model = model
@@ -151,40 +239,43 @@ class Arrays:
     def shard(self, name: str, i: int) -> np.ndarray | None:
         return _mapped(os.path.join(self.model.folder, f"{name}-{i}.npy"))
 
-    def _search(self, name: str, keys: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard: its number, which keys it holds, and where."""
-        cuts = [*np.searchsorted(keys, borders), len(keys)]
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a and (own := self.shard(name, i)) is not None and len(own):
-                at = np.minimum(np.searchsorted(own, keys[a:b]), len(own) - 1)
-                hit = np.flatnonzero(own[at] == keys[a:b])
-                yield i, a + hit, at[hit]
-
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers (-1 if unknown) and counts of words."""
+        """Numbers (-1 if unknown) and counts of words, given by sorted hashes."""
         numbers, counts = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
-        for i, found, at in self._search("word", hashes, self.model.hash_borders()):
-            numbers[found], counts[found] = self.offsets[i] + at, self.shard("count", i)[at]
+        cuts = [*np.searchsorted(hashes, self.model.hash_borders()), len(hashes)]
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if b > a and (own := self.shard("word", i)) is not None and len(own):
+                at = np.minimum(np.searchsorted(own, hashes[a:b]), len(own) - 1)
+                hit = np.flatnonzero(own[at] == hashes[a:b])
+                numbers[a + hit], counts[a + hit] = self.offsets[i] + at[hit], self.shard("count", i)[at[hit]]
         return numbers, counts
 
-    def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(keys), np.int64)
-        for i, found, at in self._search("pair", keys, self.model.number_borders()[:-1] << np.uint64(32)):
-            counts[found] = self.shard("pair_count", i)[at]
-        return counts
-
-    def by_word(self, name: str, numbers: np.ndarray) -> np.ndarray:
-        """A figure of each word; numbers of -1 come first and give 0."""
+    def preceded(self, numbers: np.ndarray) -> np.ndarray:
+        """How many different words stand before each word; numbers of -1 give 0."""
         borders, values = self.model.number_borders().astype(np.int64), np.zeros(len(numbers))
-        cuts = np.searchsorted(numbers, borders)
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a and (own := self.shard(name, i)) is not None:
-                values[a:b] = own[numbers[a:b] - borders[i]]
+        place = np.searchsorted(borders, numbers, side="right") - 1
+        for i in np.unique(place[numbers >= 0]).tolist():
+            own = np.flatnonzero(place == i)
+            values[own] = self.shard("preceded", i)[numbers[own] - borders[i]]
         return values
 
-
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+    def figures(self, name: str, width: int, shards: list[tuple[int, np.ndarray]], hashes: np.ndarray) -> np.ndarray:
+        """The figures stored under each hash, zeros where there are none; ``shards`` says which to seek where."""
+        out = np.zeros((len(hashes), width), np.int64)
+        for i, own in shards:
+            if (starts := self.shard(f"{name}.start", i)) is None:
+                continue
+            bits, stored, sought = np.uint64((len(starts) - 1).bit_length() - 1), self.shard(f"{name}.hash", i), hashes[own]
+            bucket, rest = (sought >> (np.uint64(64) - bits)).astype(np.int64), (sought << bits >> np.uint64(32)).astype(np.uint32)
+            low, end = starts[bucket], starts[bucket + 1]
+            high, last = end, len(stored) - 1
+            while (unsure := low < high).any():
+                middle = (low + high) >> 1
+                below = unsure & (stored[np.minimum(middle, last)] < rest)
+                low, high = np.where(below, middle + 1, low), np.where(unsure & ~below, middle, high)
+            hit = np.flatnonzero((low < end) & (stored[np.minimum(low, last)] == rest))
+            out[own[hit]] = self.shard(f"{name}.figures", i)[self.shard(f"{name}.code", i)[low[hit]]]
+        return out
 
 
 def _before(values: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
@@ -194,19 +285,30 @@ def _before(values: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
     return out
 
 
-def fit(texts: DataFrame, folder: str | None = None) -> KneserNey:
+def with_contexts(numbers: np.ndarray, starts: np.ndarray, end: int, order: int) -> list[np.ndarray]:
+    """The ``order`` - 1 words before each token, and the token; ends stand before a text."""
+    columns = [numbers]
+    for _ in range(order - 1):
+        columns.append(_before(columns[-1], starts, end))
+    return columns[::-1]
+
+
+def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> KneserNey:
     """Count ``texts (text)`` and store the model in a new folder; null texts count as empty.
 
-    ``folder`` must not exist yet and be mounted on all machines.  By default it lies in
-    the shared work folder.
+    ``order`` is the length of the longest phrases, two words at least.  ``folder`` must not exist
+    yet and be mounted on all machines.  By default it lies in the shared work folder.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = texts.sparkSession
     place = urlparse(folder or scratch_path(spark, "language-model"))
     if place.scheme not in ("", "file"):
         raise ValueError(f"workers cannot map files of {place.scheme}: into memory; name a mounted folder")
     os.makedirs(place.path)
-    model = KneserNey(place.path, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = texts.select(F.col("text").cast("binary").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = KneserNey(place.path, order, (size // BYTES_PER_SHARD).bit_length())
 
     def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -231,83 +333,87 @@ def fit(texts: DataFrame, folder: str | None = None) -> KneserNey:
     if model.words >= 1 << 32:
         raise ValueError("more than 2**32 distinct words")
 
-    def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def longest_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, arrays = WordHashes(), Arrays(model)
         end = int(arrays.words(np.array([END]))[0][0])
         for batch in batches:
             found = []
             for run in runs([batch]):
                 hashes, starts = token_hashes(list(run["text"]), known)
-                distinct, place = np.unique(hashes, return_inverse=True)
-                numbers = arrays.words(distinct)[0][place]
-                found.append(np.unique(_pair_keys(_before(numbers, starts, end), numbers), return_counts=True))
+                different, at = np.unique(hashes, return_inverse=True)
+                found.append(distinct(with_contexts(arrays.words(different)[0][at], starts, end, order)))
             if found:
-                yield shard_rows(*summed(*map(np.concatenate, zip(*found))), model.number_borders()[:-1] << np.uint64(32))
-
-    def store_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        """Stores a shard's pairs and what follows each first word; returns how many words precede each second one."""
-        shard, (keys, counts) = int(group["shard"].iloc[0]), _gathered(group)
-        _save(model.folder, "pair", shard, keys)
-        _save(model.folder, "pair_count", shard, counts)
+                columns = [np.concatenate(column) for column in zip(*(columns for columns, _ in found))]
+                yield phrase_rows(model, *distinct(columns, np.concatenate([counts for _, counts in found])))
+
+    def store_phrases(group: pd.DataFrame, length: int) -> pd.DataFrame:
+        """Stores a shard's phrases and contexts; returns the phrases without their first words."""
+        shard, (columns, counts) = int(group["shard"].iloc[0]), distinct(*phrases_in(group, length))
+        contexts = context_of(columns[:-1])
+        store_hashed(model.folder, f"phrase{length}", shard, mixed(contexts, columns[-1]), counts[:, None])
+        first = np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1])))
+        sums = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts >= 3)]
+        store_hashed(model.folder, f"context{length}", shard, contexts[first], np.stack(sums, axis=1))
+        if length > 2:
+            rows = phrase_rows(model, *distinct(columns[1:]))
+        else:
+            numbers, before = np.unique(columns[1], return_counts=True)
+            rows = phrase_rows(model, [numbers], before)
+        own = sum((row for row in group["of_each"] if row is not None), np.zeros(5 * order, np.int64))
+        own[5 * length - 5 : 5 * length] += _of_each(counts)
+        return rows.assign(of_each=[own] + [None] * (len(rows) - 1))
+
+    def store_words_before(group: pd.DataFrame) -> pd.DataFrame:
+        """Stores how many different words stand before each word of a shard."""
+        shard, ((numbers,), counts) = int(group["shard"].iloc[0]), phrases_in(group, 1)
         low, high = model.number_borders()[shard : shard + 2].astype(np.int64)
-        first = (keys >> np.uint64(32)).astype(np.int64) - low
-        _save(model.folder, "followed", shard, np.bincount(first, counts, high - low))
-        for n, own in enumerate((counts == 1, counts == 2, counts >= 3), 1):
-            _save(model.folder, f"followed_{n}", shard, np.bincount(first[own], minlength=high - low))
-        second = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        rows = shard_rows(*second, model.number_borders()[:-1])
-        return rows.assign(of_each=[_of_each(counts)] + [[0] * 5] * (len(rows) - 1))
-
-    def store_continuations(group: pd.DataFrame) -> pd.DataFrame:
-        shard, (numbers, counts) = int(group["shard"].iloc[0]), _gathered(group)
-        low, high = model.number_borders()[shard : shard + 2].astype(np.int64)
-        _save(model.folder, "preceded", shard, np.bincount(numbers.astype(np.int64) - low, counts, high - low))
-        pairs = np.sum(np.stack(group["of_each"]), axis=0).tolist()
-        return pd.DataFrame({"pairs": [int(counts.sum())], "of_pairs": [pairs], "of_words": [_of_each(counts)]})
-
-    stored = (
-        texts.mapInPandas(pair_counts, COUNTS).groupBy("shard").applyInPandas(store_pairs, COUNTS + ", of_each array<long>")
-        .groupBy("shard").applyInPandas(store_continuations, "pairs long, of_pairs array<long>, of_words array<long>")
-        .collect()  # one row per shard
-    )
-    of_pairs, of_words = (np.sum([row[k] for row in stored], axis=0).tolist() for k in (1, 2))
+        before = np.bincount(numbers - low, counts, high - low)
+        _save(model.folder, "preceded", shard, before)
+        own = sum((row for row in group["of_each"] if row is not None), np.zeros(5 * order, np.int64))
+        own[:5] += _of_each(before)
+        return pd.DataFrame({"pairs": [int(before.sum())], "of_each": [own]})
+
+    phrases = texts.mapInPandas(longest_phrases, PHRASES)
+    for length in range(order, 1, -1):
+        phrases = phrases.groupBy("shard").applyInPandas(partial(store_phrases, length=length), PHRASES)
+    stored = phrases.groupBy("shard").applyInPandas(store_words_before, "pairs long, of_each array<long>").collect()  # one row per shard
+    of_each = np.sum([row.of_each for row in stored], axis=0).reshape(order, 5).tolist()
     model.pairs = sum(row.pairs for row in stored)
-    model.pair_discounts, model.word_discounts = discounts(of_pairs), discounts(of_words)
-    taken = model.word_discounts[1] * of_words[0] + model.word_discounts[2] * of_words[1] + model.word_discounts[3] * of_words[4]
+    model.discounts = {length: discounts(own) for length, own in enumerate(of_each, 1)}
+    taken = model.discounts[1][1:] @ [of_each[0][0], of_each[0][1], of_each[0][4]]
     model.left_for_unseen = taken / model.pairs
     return model
 
 
+def chances(model: KneserNey, arrays: Arrays, columns: list[np.ndarray]) -> np.ndarray:
+    """The probability of each word in the last column after those before it."""
+    before, off = arrays.preceded(columns[-1]), model.discounts
+    chance = (before - off[1][np.minimum(before, 3).astype(int)]) / model.pairs + model.left_for_unseen / (model.words + 1)
+    for length in range(2, model.order + 1):
+        contexts = context_of(columns[-length:-1])
+        shard = model.shard_of(contexts)
+        order = np.argsort(shard, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
+        shards = [(int(shard[own[0]]), own) for own in parts]
+        sums = arrays.figures(f"context{length}", 4, shards, contexts)
+        counts = arrays.figures(f"phrase{length}", 1, shards, mixed(contexts, columns[-1]))[:, 0]
+        longer = (counts - off[length][np.minimum(counts, 3)] + (sums[:, 1:] @ off[length][1:]) * chance) / np.maximum(sums[:, 0], 1)
+        chance = np.where(sums[:, 0] > 0, longer, chance)
+    return chance
+
+
 def score_batch(model: KneserNey, arrays: Arrays, texts: list[bytes | None], known: WordHashes) -> pd.DataFrame:
     """Sums over each text's tokens; see ``score``."""
     hashes, starts = token_hashes(texts, known)
     n_tokens = np.diff(np.append(starts, len(hashes)))
-    distinct, place = np.unique(np.append(hashes, END), return_inverse=True)
-    numbers, counts = arrays.words(distinct)
+    different, place = np.unique(np.append(hashes, END), return_inverse=True)
+    numbers, counts = arrays.words(different)
     base = np.log10((counts + 1) / (model.tokens + model.words + 1))
-    uniform = 1 / (model.words + 1)
+    end, place = numbers[place[-1]], place[:-1]
     if model.words:
-        order = np.argsort(numbers, kind="stable")
-        figures = {}
-        for name in ("followed", "followed_1", "followed_2", "followed_3", "preceded"):
-            figures[name] = np.zeros(len(numbers))
-            figures[name][order] = arrays.by_word(name, numbers[order])
-        own = figures["preceded"]
-        as_word = (own - model.word_discounts[np.minimum(own, 3).astype(int)]) / model.pairs + model.left_for_unseen * uniform
-        d = model.pair_discounts
-        followed = np.maximum(figures["followed"], 1)
-        back_off = (d[1] * figures["followed_1"] + d[2] * figures["followed_2"] + d[3] * figures["followed_3"]) / followed
-        back_off[figures["followed"] == 0] = 1.0
-        end, place = place[-1], place[:-1]
-        before = _before(place, starts, end)
-        both = np.flatnonzero((numbers[before] >= 0) & (numbers[place] >= 0))
-        keys, which = np.unique(_pair_keys(numbers[before[both]], numbers[place[both]]), return_inverse=True)
-        pairs = np.zeros(len(place), np.int64)
-        pairs[both] = arrays.pair_counts(keys)[which]
-        chance = (pairs - d[np.minimum(pairs, 3)]) / followed[before] + back_off[before] * as_word[place]
+        chance = chances(model, arrays, with_contexts(numbers[place], starts, end, model.order))
     else:
-        place = place[:-1]
-        chance = np.full(len(place), uniform)
+        chance = np.ones(len(place))
     return pd.DataFrame({
         "n_tokens": n_tokens,
         "n_known": np.add.reduceat((counts[place] > 0).astype(np.int64), starts),

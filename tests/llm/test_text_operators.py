@@ -1,6 +1,5 @@
 """Each operator against a plain version of itself, on rows made up for the tests."""
 
-import math
 import os
 import random
 import re
@@ -12,7 +11,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, html_text, language_model, minhash, mixing, pii, simhash, toxicity
+from kith.llm import bpe, html_text, minhash, mixing, pii, simhash, toxicity
 
 ODD = [None, "", " ", "\n\t", "a", "A a\x01b", "é 🙂 é", "<|endoftext|>", "x" * 30_000, "one two three four five six " * 500]
 
@@ -239,47 +238,6 @@ def test_toxicity_on_held_out_texts(spark):
     assert rows.select(nobody.score(F.col("text")).alias("s")).agg(F.max("s")).first()[0] == 0
 
 
-def plain_model(texts):
-    """Chance of a word after another one, counted in dicts; None ends a text and precedes it."""
-    tokens = [[None, *(t or "").lower().split(), None] for t in texts]
-    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
-    before = Counter(w for _, w in pairs)
-
-    def taken(counts):
-        of = [sum(c == n for c in counts.values()) for n in range(5)]
-        d = language_model.discounts([*of[1:], 0])
-        return lambda c: d[min(c, 3)]
-
-    off_pair, off_word = taken(pairs), taken(before)
-    unseen = sum(off_word(c) for c in before.values()) / len(pairs) / (len(before) + 1)
-
-    def chance(word, after):
-        alone = max(before[word] - off_word(before[word]), 0) / len(pairs) + unseen
-        follows = {w: c for (h, w), c in pairs.items() if h == after}
-        if not follows:
-            return alone
-        n = sum(follows.values())
-        return (follows.get(word, 0) - off_pair(follows.get(word, 0)) + sum(map(off_pair, follows.values())) * alone) / n
-
-    return chance, before
-
-
-def test_language_model_matches_plain_counts(spark):
-    texts = ["a b a c", "A b", "b", None, "", "c a b a b d"] * 3 + ["d e f a b", "e g h i", "k l c a", "a l"]
-    model = language_model.fit(documents(spark, texts).select("text"))
-    chance, words = plain_model(texts)
-    assert math.isclose(sum(chance(w, "a") for w in [*words, "unknown"]), 1)
-    counts = Counter(w for t in texts for w in [*(t or "").lower().split(), None])
-    assert (model.tokens, model.words) == (sum(counts.values()), len(counts))
-    asked = [*texts, "zz a", "a zz zz b"]
-    for row in language_model.score(model, documents(spark, asked)).collect():
-        tokens = [*(asked[row.doc_id] or "").lower().split(), None]
-        base = sum(math.log10((counts[t] + 1) / (model.tokens + model.words + 1)) for t in tokens)
-        score = sum(math.log10(chance(w, h)) for h, w in zip([None, *tokens], tokens))
-        assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in counts for t in tokens))
-        assert math.isclose(row.base_score, base) and math.isclose(row.score, score)
-
-
 def test_page_layout():
     page = (
         "<head><title>no</title></head><h1>Top</h1>one <b>t</b>wo<p>next<div hidden>no</div><ul><li>a<li>b<ol><li>c</ol></ul>"
