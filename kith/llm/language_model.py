@@ -19,9 +19,9 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -47,6 +47,9 @@ BYTES_PER_SHARD = 16 << 20
 
 ORDER = 3
 
+# The code of figures that are told elsewhere.
+RARE = 255
+
 COUNTS = "shard int, keys binary, counts binary"
 PHRASES = "shard int, phrases binary, of_each array<long>"
 
@@ -108,6 +111,11 @@ def _save(folder: str, name: str, shard: int, values: np.ndarray) -> None:
     os.replace(unfinished, path)
 
 
+def smallest(values: np.ndarray) -> np.ndarray:
+    """The same counts in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def _of_each(counts: np.ndarray) -> list[int]:
     """How many counts are 1, 2, 3 and 4, and 3 or more."""
     return [*(int((counts == n).sum()) for n in (1, 2, 3, 4)), int((counts >= 3).sum())]
@@ -180,6 +188,11 @@ def context_of(words: list[np.ndarray]) -> np.ndarray:
     return value
 
 
+def in_planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which pack better."""
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
 def phrase_rows(model: KneserNey, columns: list[np.ndarray], counts: np.ndarray) -> pd.DataFrame:
     """Different phrases and their counts as one packed row per shard."""
     if len(columns) > 1:
@@ -190,7 +203,8 @@ def phrase_rows(model: KneserNey, columns: list[np.ndarray], counts: np.ndarray)
     cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
     rows = []
     for own in np.split(order, cuts[1:]) if len(order) else []:
-        data = b"".join([*(column[own].astype(np.uint32).tobytes() for column in columns), counts[own].tobytes()])
+        first = np.diff(columns[0][own], prepend=np.zeros(1, columns[0].dtype))  # ordered, so steps are small
+        data = b"".join([*map(in_planes, (first, *(column[own] for column in columns[1:]))), counts[own].tobytes()])
         rows.append((int(shard[own[0]]), pack(data), None))
     return pd.DataFrame(rows, columns=["shard", "phrases", "of_each"])
 
@@ -201,7 +215,9 @@ def phrases_in(group: pd.DataFrame, length: int) -> tuple[list[np.ndarray], np.n
     for data in group["phrases"]:
         data = zstandard.ZstdDecompressor().decompress(data)
         n = len(data) // (4 * length + 8)
-        parts.append((*np.frombuffer(data, np.uint32, n * length).reshape(length, n), np.frombuffer(data, np.int64, n, 4 * n * length)))
+        planes = np.frombuffer(data, np.uint8, 4 * n * length).reshape(length, 4, n)
+        first, *others = (np.ascontiguousarray(own.T).view(np.uint32)[:, 0] for own in planes)
+        parts.append((np.cumsum(first, dtype=np.uint32), *others, np.frombuffer(data, np.int64, n, 4 * n * length)))
     *columns, counts = (np.concatenate(part) for part in zip(*parts))
     return columns, counts
 
@@ -209,18 +225,22 @@ def phrases_in(group: pd.DataFrame, length: int) -> tuple[list[np.ndarray], np.n
 def store_hashed(folder: str, name: str, shard: int, hashes: np.ndarray, figures: np.ndarray) -> None:
     """Sorted hashes with a row of figures each.
 
-    The first bits of a hash choose a bucket of about eight; the next 32 are stored.  Equal rows of
-    figures are stored once.
+    The first bits of a hash choose a bucket of about sixteen; the next 32 are stored.  Equal rows of
+    figures are stored once.  The 255 most frequent are told in a byte, the others in a list of their own.
     """
     order = np.argsort(hashes)
     hashes = hashes[order]
-    bits = max(1, (len(hashes) // 8).bit_length())
+    bits = max(1, (len(hashes) // 16).bit_length())
     starts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    _, first, codes = np.unique(context_of(list(figures.T)), return_index=True, return_inverse=True)
-    _save(folder, f"{name}.start", shard, starts)
+    _, first, kinds, sizes = np.unique(context_of(list(figures.T)), return_index=True, return_inverse=True, return_counts=True)
+    by_size = np.argsort(-sizes)
+    codes = np.argsort(by_size)[kinds[order]]
+    rare = np.flatnonzero(codes >= RARE)
+    _save(folder, f"{name}.start", shard, starts.astype(np.uint32))
     _save(folder, f"{name}.hash", shard, (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32))
-    _save(folder, f"{name}.code", shard, codes[order].astype(np.min_scalar_type(len(first))))
-    _save(folder, f"{name}.figures", shard, figures[first])
+    _save(folder, f"{name}.code", shard, np.minimum(codes, RARE).astype(np.uint8))
+    _save(folder, f"{name}.rare", shard, np.stack([rare, codes[rare]]))
+    _save(folder, f"{name}.figures", shard, figures[first[by_size]])
 
 
 @lru_cache(maxsize=20_000)
@@ -267,14 +287,18 @@ class Arrays:
                 continue
             bits, stored, sought = np.uint64((len(starts) - 1).bit_length() - 1), self.shard(f"{name}.hash", i), hashes[own]
             bucket, rest = (sought >> (np.uint64(64) - bits)).astype(np.int64), (sought << bits >> np.uint64(32)).astype(np.uint32)
-            low, end = starts[bucket], starts[bucket + 1]
+            low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
             high, last = end, len(stored) - 1
             while (unsure := low < high).any():
                 middle = (low + high) >> 1
                 below = unsure & (stored[np.minimum(middle, last)] < rest)
                 low, high = np.where(below, middle + 1, low), np.where(unsure & ~below, middle, high)
             hit = np.flatnonzero((low < end) & (stored[np.minimum(low, last)] == rest))
-            out[own[hit]] = self.shard(f"{name}.figures", i)[self.shard(f"{name}.code", i)[low[hit]]]
+            code = self.shard(f"{name}.code", i)[low[hit]].astype(np.int64)
+            elsewhere = np.flatnonzero(code == RARE)
+            rare, codes = self.shard(f"{name}.rare", i)
+            code[elsewhere] = codes[np.searchsorted(rare, low[hit[elsewhere]])]
+            out[own[hit]] = self.shard(f"{name}.figures", i)[code]
         return out
 
 
@@ -320,7 +344,7 @@ def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> Knes
     def store_words(group: pd.DataFrame) -> pd.DataFrame:
         shard, (hashes, counts) = int(group["shard"].iloc[0]), _gathered(group)
         _save(model.folder, "word", shard, hashes)
-        _save(model.folder, "count", shard, counts)
+        _save(model.folder, "count", shard, smallest(counts))
         return pd.DataFrame({"shard": [shard], "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
     stored = texts.mapInPandas(word_counts, COUNTS).groupBy("shard").applyInPandas(store_words, "shard int, words long, tokens long")
@@ -336,15 +360,10 @@ def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> Knes
     def longest_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, arrays = WordHashes(), Arrays(model)
         end = int(arrays.words(np.array([END]))[0][0])
-        for batch in batches:
-            found = []
-            for run in runs([batch]):
-                hashes, starts = token_hashes(list(run["text"]), known)
-                different, at = np.unique(hashes, return_inverse=True)
-                found.append(distinct(with_contexts(arrays.words(different)[0][at], starts, end, order)))
-            if found:
-                columns = [np.concatenate(column) for column in zip(*(columns for columns, _ in found))]
-                yield phrase_rows(model, *distinct(columns, np.concatenate([counts for _, counts in found])))
+        for run in runs(batches):
+            hashes, starts = token_hashes(list(run["text"]), known)
+            different, at = np.unique(hashes, return_inverse=True)
+            yield phrase_rows(model, *distinct(with_contexts(arrays.words(different)[0][at], starts, end, order)))
 
     def store_phrases(group: pd.DataFrame, length: int) -> pd.DataFrame:
         """Stores a shard's phrases and contexts; returns the phrases without their first words."""
@@ -353,7 +372,12 @@ def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> Knes
         store_hashed(model.folder, f"phrase{length}", shard, mixed(contexts, columns[-1]), counts[:, None])
         first = np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1])))
         sums = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts >= 3)]
-        store_hashed(model.folder, f"context{length}", shard, contexts[first], np.stack(sums, axis=1))
+        sums = np.stack(sums, axis=1)
+        if length > 2:  # a context seen once needs no entry, unless it stands before a text: it is a known phrase
+            end = Arrays(model).words(np.array([END]))[0][0]
+            kept = (sums[:, 0] > 1) | np.all([column[first] == end for column in columns[:-1]], axis=0)
+            first, sums = first[kept], sums[kept]
+        store_hashed(model.folder, f"context{length}", shard, contexts[first], sums)
         if length > 2:
             rows = phrase_rows(model, *distinct(columns[1:]))
         else:
@@ -363,19 +387,22 @@ def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> Knes
         own[5 * length - 5 : 5 * length] += _of_each(counts)
         return rows.assign(of_each=[own] + [None] * (len(rows) - 1))
 
+    def storing(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        return lambda group: store_phrases(group, length)
+
     def store_words_before(group: pd.DataFrame) -> pd.DataFrame:
         """Stores how many different words stand before each word of a shard."""
         shard, ((numbers,), counts) = int(group["shard"].iloc[0]), phrases_in(group, 1)
         low, high = model.number_borders()[shard : shard + 2].astype(np.int64)
-        before = np.bincount(numbers - low, counts, high - low)
-        _save(model.folder, "preceded", shard, before)
+        before = np.bincount(numbers - low, counts, high - low).astype(np.int64)
+        _save(model.folder, "preceded", shard, smallest(before))
         own = sum((row for row in group["of_each"] if row is not None), np.zeros(5 * order, np.int64))
         own[:5] += _of_each(before)
         return pd.DataFrame({"pairs": [int(before.sum())], "of_each": [own]})
 
     phrases = texts.mapInPandas(longest_phrases, PHRASES)
     for length in range(order, 1, -1):
-        phrases = phrases.groupBy("shard").applyInPandas(partial(store_phrases, length=length), PHRASES)
+        phrases = phrases.groupBy("shard").applyInPandas(storing(length), PHRASES)
     stored = phrases.groupBy("shard").applyInPandas(store_words_before, "pairs long, of_each array<long>").collect()  # one row per shard
     of_each = np.sum([row.of_each for row in stored], axis=0).reshape(order, 5).tolist()
     model.pairs = sum(row.pairs for row in stored)
@@ -396,6 +423,8 @@ def chances(model: KneserNey, arrays: Arrays, columns: list[np.ndarray]) -> np.n
         parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
         shards = [(int(shard[own[0]]), own) for own in parts]
         sums = arrays.figures(f"context{length}", 4, shards, contexts)
+        if length > 2:
+            sums[(sums[:, 0] == 0) & np.roll(counts > 0, 1)] = (1, 1, 0, 0)
         counts = arrays.figures(f"phrase{length}", 1, shards, mixed(contexts, columns[-1]))[:, 0]
         longer = (counts - off[length][np.minimum(counts, 3)] + (sums[:, 1:] @ off[length][1:]) * chance) / np.maximum(sums[:, 0], 1)
         chance = np.where(sums[:, 0] > 0, longer, chance)

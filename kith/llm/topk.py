@@ -33,23 +33,33 @@ QUERIES_PER_BLOCK = 2048
 FOUND = "query long, vector long, score long"
 
 
+def _bound(queries: np.ndarray, vectors: np.ndarray) -> float:
+    """No sum of products is larger than this."""
+    largest = [float(np.abs(rows.astype(float)).max(initial=0)) for rows in (queries, vectors)]
+    return largest[0] * largest[1] * max(1, queries.shape[1])
+
+
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products of integer rows, in the fastest type that holds every sum.
 
-    Sums beyond 61 bits are cut to the nearest value within them.
+    Raises an error if one does not fit a 64-bit integer.
     """
-    largest = float(np.abs(queries.astype(float)).max(initial=0)) * float(np.abs(vectors.astype(float)).max(initial=0))
-    bound = largest * max(1, queries.shape[1])
+    bound = _bound(queries, vectors)
     if bound < 2**53:
         kind = np.float32 if bound < 2**24 else np.float64
         return (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
     exact = queries.astype(object) @ vectors.astype(object).T
-    return np.clip(exact, -(2**61), 2**61).astype(np.int64)
+    if exact.size and max(exact.max(), -exact.min()) >= 2**63:
+        raise OverflowError("an inner product does not fit a 64-bit integer")
+    return exact.astype(np.int64)
 
 
 def local_scores(queries: pd.Series, vectors: pd.Series, slices: int) -> list[np.ndarray]:
     """Each slice's scores of all its vectors for all queries."""
     queries, vectors = np.stack(queries), np.stack(vectors)
+    if _bound(queries, vectors) >= 2**62:  # parts of a sum may be larger than the sum: keep it in one list
+        whole = products(queries, vectors)
+        return [whole] + [np.zeros_like(whole)] * (slices - 1)
     return [
         products(queries[:, columns], vectors[:, columns])
         for columns in np.array_split(np.arange(queries.shape[1]), slices)

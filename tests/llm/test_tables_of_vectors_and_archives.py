@@ -37,6 +37,15 @@ def test_nearest_vectors_match_a_full_search(spark, size):
     assert {tuple(r) for r in topk.nearest(rows, k=7).collect()} == plain_nearest(vectors, 7)
 
 
+def test_large_scores_are_exact_and_those_beyond_a_long_are_refused(spark):
+    components = {0: [3_000_000_000, 1], 1: [2_000_000_000, 5], 2: [-2_000_000_000, 0], 3: [0, 4]}
+    rows = lambda values: spark.createDataFrame([(i, v, i == 0) for i, v in values.items()], "vec_id long, components array<long>, is_query boolean")
+    found = [tuple(row)[2:] for row in topk.nearest(rows(components), k=3).orderBy("rank").collect()]
+    assert found == [(1, 6 * 10**18 + 5), (3, 4), (2, -6 * 10**18)]
+    with pytest.raises(Exception, match="does not fit"):
+        topk.nearest(rows(components | {4: [4_000_000_000, 0]}), k=3).collect()
+
+
 def arc(version, fields, pages):
     about = f"{version} 0 Tests\n{fields}\n".encode()
     more = " 200 - - 0 x.arc" if version == 2 else ""
