@@ -32,10 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Only rows that agree in everything share a key, and one of them is kept.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("hash"))
-    keyed = docs.withColumn("row_key", key)
-    groups = simhash.near_duplicate_groups(keyed, "row_key", "text", words_per_shingle=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    name = "_".join(["row_key", *docs.columns])  # longer than any column's name, so it hides none
+    keyed = docs.withColumn(name, key)
+    groups = simhash.near_duplicate_groups(keyed, name, "text", words_per_shingle=4, max_bits=4)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    return keyed.join(first, name, "left_semi").dropDuplicates([name]).select(docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
