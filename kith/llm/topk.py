@@ -30,6 +30,9 @@ SLICES = 2
 VECTORS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 2048
 
+# Stands for scores that no 64-bit integer holds; a result with one is an error.
+TOO_LARGE = 2**63 - 1
+
 FOUND = "query long, vector long, score long"
 
 
@@ -42,16 +45,14 @@ def _bound(queries: np.ndarray, vectors: np.ndarray) -> float:
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products of integer rows, in the fastest type that holds every sum.
 
-    Raises an error if one does not fit a 64-bit integer.
+    One that does not fit a 64-bit integer comes out as ``TOO_LARGE`` or its negative.
     """
     bound = _bound(queries, vectors)
     if bound < 2**53:
         kind = np.float32 if bound < 2**24 else np.float64
         return (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
     exact = queries.astype(object) @ vectors.astype(object).T
-    if exact.size and max(exact.max(), -exact.min()) >= 2**63:
-        raise OverflowError("an inner product does not fit a 64-bit integer")
-    return exact.astype(np.int64)
+    return np.clip(exact, -TOO_LARGE, TOO_LARGE).astype(np.int64)
 
 
 def local_scores(queries: pd.Series, vectors: pd.Series, slices: int) -> list[np.ndarray]:
@@ -153,7 +154,8 @@ def nearest(vectors: DataFrame, k: int) -> DataFrame:
 
     ``vectors`` has ``vec_id``, ``components`` (whole numbers or null) and the flag
     ``is_query``.  Rows with a null in the first two take no part.  Shorter vectors
-    count as ending in zeros.  Ties go to the smaller ``vec_id``.
+    count as ending in zeros.  Ties go to the smaller ``vec_id``.  A score among the results that
+    no 64-bit integer holds raises an error.
     """
     known = vectors.dropna(subset=["vec_id", "components"])
     length = known.agg(F.max(F.size("components"))).first()[0] or 1
@@ -174,8 +176,9 @@ def nearest(vectors: DataFrame, k: int) -> DataFrame:
     # Leaving out the query itself moves up those behind it.
     own = asked.join(found, "query")
     own_place = F.max(F.when(F.col("vec_id") == F.col("query_id"), F.col("place"))).over(Window.partitionBy("query_id"))
+    refused = F.raise_error(F.lit("an inner product does not fit a 64-bit integer")).cast("long")
     rank = F.col("place") - F.when(F.col("place") > F.coalesce(own_place, F.lit(k + 2)), 1).otherwise(0)
     return (
         own.withColumn("rank", rank.cast("int")).where((F.col("vec_id") != F.col("query_id")) & (F.col("rank") <= k))
-        .select("query_id", "rank", "vec_id", "score")
+        .select("query_id", "rank", "vec_id", F.when(F.abs("score") < TOO_LARGE, F.col("score")).otherwise(refused).alias("score"))
     )
