@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from kith.operators import graph, iterative
 from kith.operators.topk import top_k, top_k_per_group
+from kith.operators.two_steps import TwoSteps
 from kith.plans import inputs
 from kith.sources.adjacency import PARSED, parse_adjacency
-from kith.sources.tables import read_table
+from kith.sources.tables import read_table, table_path
+from kith.sources.text import read_lines
 
 
 def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,9 +270,19 @@ def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
     return iterative.friend_circles(graph.undirected_edges(parse_adjacency(lines)))
 
 
+def second_degree_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vertex of G, the number of users exactly two steps away, zero included."""
+    return TwoSteps(inputs.graph_edges(spark, folder)).counts()
+
+
+def friend_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """People you may know: each user's k non-friends with the most shared friends."""
+    return TwoSteps(inputs.graph_edges(spark, folder)).recommended(k)
+
+
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored friend lines, one row per line, as a single ``line`` column."""
-    return inputs.friend_lines(spark, folder)
+    return read_lines(spark, table_path(folder, "friend_lines"))
 
 
 def read_users(spark: SparkSession, folder: str) -> DataFrame:

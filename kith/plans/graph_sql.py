@@ -224,3 +224,21 @@ ORDER BY b.rn
 
 TOP_PAIRS_ALL_SQL = _top_pairs(MUTUAL_FRIENDS_ALL_SQL)
 TOP_PAIRS_PAIRED_SQL = _top_pairs(MUTUAL_FRIENDS_PAIRED_SQL)
+
+_TWO_STEPS = """
+SELECT a.u AS user_id, b.v AS candidate_id, count(*) AS common
+FROM nbr a JOIN nbr b ON b.u = a.v
+WHERE a.u <> b.v AND NOT EXISTS (SELECT 1 FROM nbr f WHERE f.u = a.u AND f.v = b.v)
+GROUP BY 1, 2
+"""
+
+SECOND_DEGREE_COUNTS_SQL = _with(f"""
+SELECT d.user_id, count(t.user_id) AS second_degree
+FROM degrees d LEFT JOIN ({_TWO_STEPS}) t ON t.user_id = d.user_id GROUP BY 1
+""")
+
+FRIEND_RECOMMENDATIONS_SQL = _with(f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY common DESC, candidate_id) AS INTEGER) AS rank,
+       candidate_id, common
+FROM ({_TWO_STEPS}) QUALIFY rank <= 10
+""")

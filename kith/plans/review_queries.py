@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from kith.functions.places import DEFAULT_PLACE, category_list, in_place, zip_code
 from kith.functions.ratings import parse_stars
 from kith.functions.times import utc_date, utc_month, utc_year
+from kith.operators import audiences
 from kith.operators.history import review_versions
 from kith.operators.topk import top_k, top_k_per_group
 from kith.plans import inputs
+from kith.session import cut_lineage
 from kith.sources.reviews import REVIEW_COLUMNS, rejected_reviews as _rejected, typed_reviews
 
 USER_RATING_IN_PLACE_SQL = resources.files("kith.plans").joinpath("user_rating_in_place.sql").read_text()
@@ -372,3 +374,23 @@ def yearly_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
     before = F.lag("mean_stars").over(Window.partitionBy("business_id").orderBy("year"))
     return yearly.withColumn("previous_mean", before)
+
+
+def _uses(spark: SparkSession, folder: str) -> DataFrame:
+    return inputs.reviews(spark, folder, F.col("business_id").alias("item"), F.col("user_id").alias("user"))
+
+
+def businesses_reviewed_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """People who reviewed this also reviewed: each business's k others with the most overlapping reviewers."""
+    return audiences.most_overlapping(_uses(spark, folder), k).select(
+        F.col("item").alias("business_id"), "rank", F.col("other").alias("other_id"), "common", "overlap"
+    )
+
+
+def recommended_businesses(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Businesses that each reviewer may want to try, with the reviewed one that led to each."""
+    uses = _uses(spark, folder)
+    similar = cut_lineage(audiences.most_overlapping(uses, 5))
+    return audiences.recommended(uses, similar, k).select(
+        F.col("user").alias("user_id"), "rank", F.col("item").alias("business_id"), "votes", "because_of"
+    )

@@ -188,3 +188,36 @@ SELECT review_id, CAST(row_number() OVER v AS INT) AS version, user_id, business
        loaded_at AS valid_from, lead(loaded_at) OVER v AS valid_to
 FROM marked WHERE NOT same WINDOW v AS (PARTITION BY review_id ORDER BY loaded_at)
 """
+
+_OVERLAPS = """
+WITH uses AS (SELECT DISTINCT business_id, user_id FROM reviews WHERE user_id IS NOT NULL),
+sizes AS (SELECT business_id, count(*) AS n FROM uses GROUP BY 1),
+pairs AS (
+  SELECT a.business_id, b.business_id AS other_id, count(*) AS common
+  FROM uses a JOIN uses b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY 1, 2
+),
+scored AS (
+  SELECT p.business_id, p.other_id, p.common, p.common / (s.n + o.n - p.common) AS overlap
+  FROM pairs p JOIN sizes s ON s.business_id = p.business_id JOIN sizes o ON o.business_id = p.other_id
+),
+together AS (
+  SELECT business_id, CAST(row_number() OVER (PARTITION BY business_id ORDER BY overlap DESC, other_id) AS INTEGER) AS rank,
+         other_id, common, overlap
+  FROM scored QUALIFY rank <= 5
+)
+"""
+
+BUSINESSES_REVIEWED_TOGETHER_SQL = _OVERLAPS + "SELECT * FROM together"
+
+RECOMMENDED_BUSINESSES_SQL = _OVERLAPS + """
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, best DESC, business_id) AS INTEGER) AS rank,
+       business_id, votes, because_of
+FROM (
+  SELECT u.user_id, t.other_id AS business_id, count(*) AS votes, max(t.overlap) AS best,
+         first(t.business_id ORDER BY t.overlap DESC, t.business_id) AS because_of
+  FROM uses u JOIN together t ON t.business_id = u.business_id
+  WHERE NOT EXISTS (SELECT 1 FROM uses own WHERE own.user_id = u.user_id AND own.business_id = t.other_id)
+  GROUP BY 1, 2
+)
+QUALIFY rank <= 10
+"""

@@ -31,6 +31,10 @@ CASES = {
     "mutual_friends_paired": (mutual_queries.mutual_friends_paired, graph_sql.MUTUAL_FRIENDS_PAIRED_SQL),
     "top_pairs_paired": (mutual_queries.top_pairs_paired, graph_sql.TOP_PAIRS_PAIRED_SQL),
     "top_pairs_all": (mutual_queries.top_pairs_all, graph_sql.TOP_PAIRS_ALL_SQL),
+    "second_degree_counts": (graph_queries.second_degree_counts, graph_sql.SECOND_DEGREE_COUNTS_SQL),
+    "friend_recommendations": (graph_queries.friend_recommendations, graph_sql.FRIEND_RECOMMENDATIONS_SQL),
+    "businesses_reviewed_together": (review_queries.businesses_reviewed_together, review_sql.BUSINESSES_REVIEWED_TOGETHER_SQL),
+    "recommended_businesses": (review_queries.recommended_businesses, review_sql.RECOMMENDED_BUSINESSES_SQL),
     "read_reviews": (review_queries.read_reviews, review_sql.READ_REVIEWS_SQL),
     "venue_conflicts": (review_queries.venue_conflicts, review_sql.VENUE_CONFLICTS_SQL),
     "review_history": (review_queries.review_history, review_sql.REVIEW_HISTORY_SQL),
