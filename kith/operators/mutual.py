@@ -205,3 +205,22 @@ def mutual_counts(adjacency: DataFrame, mode: str = "paired") -> DataFrame:
     if mode == "paired":
         return mutual_counts_paired(adjacency)
     raise ValueError(f"mode must be 'all' or 'paired', not {mode!r}")
+
+
+def differing_lists(adjacency: DataFrame) -> DataFrame:
+    """``(user_id, lists, agreed, disputed)`` of users with two or more different lists.
+
+    ``agreed`` holds each id as often as the list that holds it least often, ``disputed`` the ids that
+    some list holds more often.  Ids are counted per list, so no list is compared with another.
+    """
+    known = adjacency.select("user_id", "friends").distinct()
+    several = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("lists")).where("lists > 1")
+    name = F.struct(F.xxhash64("friends"), F.xxhash64("friends", F.lit("second")), F.size("friends"))
+    entries = known.join(several, "user_id").select("user_id", "lists", name.alias("list"), F.explode("friends").alias("id"))
+    times = entries.groupBy("user_id", "lists", "list", "id").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    everywhere = F.when(F.count(F.lit(1)) == F.col("lists"), F.min("n")).otherwise(0)
+    per_id = times.groupBy("user_id", "lists", "id").agg(everywhere.alias("least"), F.max("n").alias("most"))
+    return per_id.groupBy("user_id", "lists").agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("id", F.col("least"))))).alias("agreed"),
+        F.sort_array(F.collect_list(F.when(F.col("most") > F.col("least"), F.col("id")))).alias("disputed"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kith.operators import graph, iterative
+from kith.operators.mutual import differing_lists
 from kith.operators.topk import top_k, top_k_per_group
 from kith.operators.two_steps import TwoSteps
 from kith.plans import inputs
@@ -280,6 +281,11 @@ def friend_recommendations(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return TwoSteps(inputs.graph_edges(spark, folder)).recommended(k)
 
 
+def friend_list_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users filed with different friend lists: what all of them agree on, and what they don't."""
+    return differing_lists(inputs.adjacency(spark, folder))
+
+
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored friend lines, one row per line, as a single ``line`` column."""
     return read_lines(spark, table_path(folder, "friend_lines"))

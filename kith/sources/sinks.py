@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.functions.formats import format_line
+from kith.functions.lists import pair_key
 
 
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -41,9 +42,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def pair_lines(df: DataFrame) -> DataFrame:
     """``user1,user2<TAB>count`` lines for pair counts."""
-    return df.select(
-        F.concat(
-            F.col("user1").cast("string"), F.lit(","), F.col("user2").cast("string"),
-            F.lit("\t"), F.col("count").cast("string"),
-        ).alias("value")
-    )
+    return df.select(F.concat(pair_key("user1", "user2"), F.lit("\t"), F.col("count").cast("string")).alias("value"))
