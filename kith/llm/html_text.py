@@ -50,7 +50,11 @@ CLOSES_PARAGRAPH = (PARAGRAPHS | LINES) - {"option", "tr", "caption", "legend",
 # Columns wider than this are not padded, as they hold running text.
 WIDEST_PADDED = 60
 
+# Cells from this column on are not aligned.
+LAST_COLUMN = 1000
+
 _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_TAG = re.compile("<[a-zA-Z/!?]")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -87,18 +91,18 @@ def table_lines(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
     for row in rows:
         column, cells, still = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
         for lines, wide, high in row:
-            while taken.get(column, 0):
+            while column < LAST_COLUMN and taken.get(column, 0):
                 column += 1
             cells.append((column, wide, lines))
             if high > 1:
-                still.update({column + k: high - 1 for k in range(wide)})
+                still.update(dict.fromkeys(range(column, min(column + wide, LAST_COLUMN)), high - 1))
             column += wide
         taken = still
         placed.append(cells)
     widths: dict[int, int] = {}
     for column, wide, lines in (cell for cells in placed for cell in cells):
         longest = max(map(len, lines), default=0)
-        if wide == 1 and longest <= WIDEST_PADDED:
+        if wide == 1 and longest <= WIDEST_PADDED and column < LAST_COLUMN:
             widths[column] = max(widths.get(column, 0), longest)
     starts, at = {}, 0
     for column in range(max(widths, default=0) + 2):
@@ -219,7 +223,10 @@ class Page(HTMLParser):
             lines = done.flow.finished()
             outer.add([(" " * len(mark) if k else mark) + line if line else "" for k, line in enumerate(lines)])
         elif done.flow is not outer:
-            outer.add([("  " if done.tag == "blockquote" and line else "") + line for line in done.flow.finished()])
+            lines = done.flow.finished()
+            if done.tag == "pre":
+                lines = [line.replace("\xa0", " ") for line in lines]
+            outer.add([("  " if done.tag == "blockquote" and line else "") + line for line in lines])
         if done.tag in PARAGRAPHS or done.tag in LINES:
             nested = done.tag in ("ul", "ol") and self.depth["li"] > 0
             outer.end_line(int(done.tag in PARAGRAPHS and not nested))
@@ -231,6 +238,8 @@ class Page(HTMLParser):
         if here.hidden or here.drawing:
             return
         if self.depth["pre"]:
+            if here.tag == "pre" and not here.flow.lines and not here.flow.inline:
+                data = data.removeprefix("\n")  # a line break right after the tag does not count
             first, *others = data.expandtabs().split("\n")
             here.flow.inline.append(first.replace(" ", "\xa0"))
             for line in others:
@@ -249,7 +258,8 @@ class Page(HTMLParser):
 def page_text(html: str) -> str:
     """Visible text of one page."""
     page = Page()
-    page.feed(html)
+    unfinished = _TAG.search(html, html.rfind(">") + 1)  # a tag or comment that the page breaks off
+    page.feed(html[: unfinished.start()] if unfinished else html)
     return page.text()
 
 

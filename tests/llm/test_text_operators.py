@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from array import array
 from collections import Counter
 
@@ -11,7 +12,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from kith.llm import bpe, html_text, minhash, mixing, pii, simhash, toxicity
+from kith.llm import bpe, html_text, language_model, minhash, mixing, pii, simhash, toxicity
 
 ODD = [None, "", " ", "\n\t", "a", "A a\x01b", "é 🙂 é", "<|endoftext|>", "x" * 30_000, "one two three four five six " * 500]
 
@@ -238,6 +239,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert rows.select(nobody.score(F.col("text")).alias("s")).agg(F.max("s")).first()[0] == 0
 
 
+def test_pages_with_huge_spans_or_broken_tags_take_no_long_time():
+    began = time.perf_counter()
+    cells = "".join(f"<tr><td colspan=1000 rowspan=65534>{i}" for i in range(1200))
+    assert html_text.page_text(f"<table>{cells}</table>").split() == [str(i) for i in range(1200)]
+    assert html_text.page_text("1 < 2 <b>yes</b> no" + "<a " * 40_000) == "1 < 2 yes no"
+    assert html_text.page_text("shown<!-- never closed " + "<p " * 1000) == "shown"
+    assert time.perf_counter() - began < 5
+
+
+def test_preformatted_text_keeps_its_spaces():
+    assert html_text.page_text("<p>a<pre>\n  x  y\n\n    z  z</pre>b") == "a\n\n  x  y\n\n    z  z\n\nb"
+
+
 def test_page_layout():
     page = (
         "<head><title>no</title></head><h1>Top</h1>one <b>t</b>wo<p>next<div hidden>no</div><ul><li>a<li>b<ol><li>c</ol></ul>"
