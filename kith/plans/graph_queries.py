@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from kith.operators import graph, iterative
 from kith.operators.mutual import differing_lists
+from kith.operators.reach import second_degree_estimates, widest_reach as _widest_reach
+from kith.operators.similar_sets import similar_sets
 from kith.operators.topk import top_k, top_k_per_group
 from kith.operators.two_steps import TwoSteps
 from kith.plans import inputs
@@ -265,10 +267,14 @@ def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame
     return iterative.label_propagation(inputs.graph_edges(spark, folder))
 
 
+def _circle_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges of the second friend network, whose users sit in circles."""
+    return graph.undirected_edges(parse_adjacency(read_table(spark, folder, "circle_lines", "line")))
+
+
 def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
     """The circles among each user's friends, in the second friend network."""
-    lines = read_table(spark, folder, "circle_lines", "line")
-    return iterative.friend_circles(graph.undirected_edges(parse_adjacency(lines)))
+    return iterative.friend_circles(_circle_edges(spark, folder))
 
 
 def second_degree_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,6 +282,23 @@ def second_degree_counts(spark: SparkSession, folder: str) -> DataFrame:
     return TwoSteps(inputs.graph_edges(spark, folder)).counts()
 
 
+def approx_second_degree_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many users are exactly two steps away from each vertex of G."""
+    return second_degree_estimates(inputs.graph_edges(spark, folder))
+
+
+def widest_reach(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k users who together reach the most people through their friends."""
+    return _widest_reach(inputs.graph_edges(spark, folder), k)
+
+
+def similar_users(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs ``(user1, user2, similarity)`` with much the same friends, in the second friend network."""
+    friends = graph.both_directions(_circle_edges(spark, folder))
+    pairs = similar_sets(friends.select(F.col("src").alias("owner"), F.col("dst").alias("element")), threshold)
+    return pairs.select(F.col("owner1").alias("user1"), F.col("owner2").alias("user2"), "similarity")
+
+
 def friend_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """People you may know: each user's k non-friends with the most shared friends."""
     return TwoSteps(inputs.graph_edges(spark, folder)).recommended(k)

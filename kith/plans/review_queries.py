@@ -19,6 +19,7 @@ from kith.functions.ratings import parse_stars
 from kith.functions.times import utc_date, utc_month, utc_year
 from kith.operators import audiences
 from kith.operators.history import review_versions
+from kith.operators.point_in_time import ratings_when_written
 from kith.operators.topk import top_k, top_k_per_group
 from kith.plans import inputs
 from kith.session import cut_lineage
@@ -376,6 +377,42 @@ def yearly_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
     return yearly.withColumn("previous_mean", before)
 
 
+def ratings_at_review_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review with the ratings of its business and reviewer known when it was written."""
+    return ratings_when_written(inputs.reviews(spark, folder))
+
+
+def busiest_weeks(reviews: DataFrame) -> DataFrame:
+    """Per business, the seven days with most of its reviews, and the mean stars in them and at other times.
+
+    Reviews are first summed by business and day, so a popular business comes down to a row a day.
+    Ties go to the earliest day.
+    """
+    days = (
+        reviews.where(F.col("posted_at").isNotNull())
+        .groupBy("business_id", utc_date("posted_at").alias("last_day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count(parse_stars("stars")).alias("rated"), F.sum(parse_stars("stars")).alias("stars"))
+    )
+    week = Window.partitionBy("business_id").orderBy(F.unix_date("last_day")).rangeBetween(-6, 0)
+    sums = [F.sum(c).over(week).alias(f"week_{c}") for c in ("n", "rated", "stars")]
+    best = F.max_by(F.struct("last_day", "week_n", "week_rated", "week_stars"), F.struct("week_n", -F.unix_date("last_day")))
+    found = days.select("*", *sums).groupBy("business_id").agg(
+        best.alias("best"), *[F.sum(c).alias(c) for c in ("n", "rated", "stars")]
+    )
+    others = F.col("rated") - F.col("best.week_rated")
+    other_stars = F.col("stars") - F.coalesce("best.week_stars", F.lit(0.0))
+    return found.select(
+        "business_id", "best.last_day", F.col("best.week_n").alias("burst_reviews"), F.col("n").alias("reviews"),
+        F.when(F.col("best.week_rated") > 0, F.col("best.week_stars") / F.col("best.week_rated")).alias("burst_mean"),
+        F.when(others > 0, other_stars / others).alias("other_mean"),
+    )
+
+
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """When reviews of each business piled up, each review counted once with its current values."""
+    return busiest_weeks(latest_review_rows(inputs.reviews(spark, folder)))
+
+
 def _uses(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.reviews(spark, folder, F.col("business_id").alias("item"), F.col("user_id").alias("user"))
 

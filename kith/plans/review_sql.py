@@ -221,3 +221,30 @@ FROM (
 )
 QUALIFY rank <= 10
 """
+RATINGS_AT_REVIEW_TIME_SQL = f"""
+WITH deliveries AS (
+  SELECT DISTINCT *, lead(loaded_at) OVER (PARTITION BY review_id ORDER BY loaded_at) AS replaced_at
+  FROM (SELECT DISTINCT review_id, user_id, business_id, stars, {PARSED_STARS} AS r, posted_at, loaded_at FROM reviews)),
+written AS (SELECT * FROM deliveries WHERE replaced_at IS NULL AND posted_at IS NOT NULL),
+known AS (
+  SELECT w.review_id, 'business' AS side, d.r FROM written w JOIN deliveries d ON d.business_id = w.business_id
+  AND d.review_id <> w.review_id AND d.loaded_at < w.posted_at AND (d.replaced_at IS NULL OR d.replaced_at >= w.posted_at)
+  UNION ALL
+  SELECT w.review_id, 'reviewer', d.r FROM written w JOIN deliveries d ON d.user_id = w.user_id
+  AND d.review_id <> w.review_id AND d.loaded_at < w.posted_at AND (d.replaced_at IS NULL OR d.replaced_at >= w.posted_at))
+SELECT w.review_id, any_value(w.user_id), any_value(w.business_id), any_value(w.stars), any_value(w.posted_at),
+       count(k.r) FILTER (side = 'business'), avg(k.r) FILTER (side = 'business'),
+       count(k.r) FILTER (side = 'reviewer'), avg(k.r) FILTER (side = 'reviewer')
+FROM written w LEFT JOIN known k USING (review_id) GROUP BY w.review_id
+"""
+REVIEW_BURSTS_SQL = f"""
+WITH r AS (SELECT business_id, CAST(posted_at AT TIME ZONE 'UTC' AS DATE) AS day, {PARSED_STARS} AS r
+           FROM ({LATEST_REVIEWS_SQL}) WHERE posted_at IS NOT NULL),
+weeks AS (SELECT d.business_id, d.day, count(*) AS n
+          FROM (SELECT DISTINCT business_id, day FROM r) d
+          JOIN r ON r.business_id = d.business_id AND r.day BETWEEN d.day - 6 AND d.day GROUP BY 1, 2),
+best AS (SELECT * FROM weeks QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY n DESC, day) = 1)
+SELECT b.business_id, b.day, b.n, count(*),
+       avg(r.r) FILTER (r.day BETWEEN b.day - 6 AND b.day), avg(r.r) FILTER (NOT r.day BETWEEN b.day - 6 AND b.day)
+FROM best b JOIN r USING (business_id) GROUP BY 1, 2, 3
+"""

@@ -39,6 +39,8 @@ CASES = {
     "venue_conflicts": (review_queries.venue_conflicts, review_sql.VENUE_CONFLICTS_SQL),
     "review_history": (review_queries.review_history, review_sql.REVIEW_HISTORY_SQL),
     "yearly_rating_changes": (review_queries.yearly_rating_changes, review_sql.YEARLY_RATING_CHANGES_SQL),
+    "ratings_at_review_time": (review_queries.ratings_at_review_time, review_sql.RATINGS_AT_REVIEW_TIME_SQL),
+    "review_bursts": (review_queries.review_bursts, review_sql.REVIEW_BURSTS_SQL),
     "latest_reviews": (review_queries.latest_reviews, review_sql.LATEST_REVIEWS_SQL),
     "duplicate_review_ids": (review_queries.duplicate_review_ids, review_sql.DUPLICATE_REVIEW_IDS_SQL),
     "top_businesses_join_first": (review_queries.top_businesses_join_first, review_sql.TOP_BUSINESSES_JOIN_FIRST_SQL),
