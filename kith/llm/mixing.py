@@ -37,6 +37,15 @@ TOPIC_CUES = {
 # Part of all tokens that may still move in the last sweep.
 TOLERANCE = 1e-5
 
+# Sweeps worked out in one Spark job, as each is little work.
+SWEEPS_PER_JOB = 5
+
+# Cells for each partition while raking.  If one partition is enough, a sweep needs no shuffle.
+CELLS_PER_PARTITION = 100_000
+
+# Targets that no mixture of the cells can meet let the weights creep on without end, so raking stops here.
+MOST_SWEEPS = 30
+
 # The part of the sample that cells kept whole may make up.
 KEPT_WHOLE = 0.01
 
@@ -82,23 +91,27 @@ def with_target(cells: DataFrame, dimension: str, target: float | dict) -> DataF
 def lifted(cells: DataFrame, targets: dict[str, float | dict]) -> DataFrame:
     """``cells`` with ``weight``, their part of the wanted mixture, and ``lift``, that part over the part they have.
 
-    Where the targets contradict each other, the weights settle between them.
+    Where the targets contradict each other, the weights end between them, after ``MOST_SWEEPS`` sweeps at the latest.
     """
     rounds = Rounds(cells.sparkSession, "cells")
     cells = rounds.keep(cells)
     for dimension, target in targets.items():
         cells = with_target(cells, dimension, target)
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    number, total = cells.agg(F.count(F.lit(1)), F.coalesce(F.sum("tokens"), F.lit(1))).first()
+    parts = 1 + number // CELLS_PER_PARTITION
     cells = rounds.keep(cells.withColumn("weight", F.col("tokens") / total))
-    moved = 1.0
-    while moved > TOLERANCE:
-        swept = cells.withColumn("before", F.col("weight"))
-        for dimension in targets:
-            now = F.sum("weight").over(Window.partitionBy(dimension))
-            swept = swept.withColumn(
-                "weight", F.when(now > 0, F.col("weight") * F.col(f"{dimension}_share") / now).otherwise(0.0)
-            )
+    moved, sweeps = 1.0, 0
+    while moved > TOLERANCE and sweeps < MOST_SWEEPS:
+        swept = cells.coalesce(parts)
+        for _ in range(SWEEPS_PER_JOB):
+            swept = swept.withColumn("before", F.col("weight"))
+            for dimension in targets:
+                now = F.sum("weight").over(Window.partitionBy(dimension))
+                swept = swept.withColumn(
+                    "weight", F.when(now > 0, F.col("weight") * F.col(f"{dimension}_share") / now).otherwise(0.0)
+                )
         swept = rounds.keep(swept)
+        sweeps += SWEEPS_PER_JOB
         moved = swept.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
         cells = swept.drop("before")
     return cells.select(*targets, "tokens", "weight", (F.col("weight") * total / F.col("tokens")).alias("lift"))

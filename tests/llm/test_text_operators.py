@@ -199,6 +199,36 @@ def test_raked_sample_meets_the_target_shares(spark):
     assert mixing.sample(rows, targets).columns == rows.columns
 
 
+def test_raking_matches_plain_sweeps(spark):
+    pick = random.Random(4)
+    # Few of the possible cells exist, so no mixture meets all targets.
+    keys = sorted({(pick.choice("abcdef"), pick.choice("xyz"), pick.choice("pq")) for _ in range(14)})
+    tokens = {key: pick.randrange(1, 5000) for key in keys}
+    targets = {"source": 0.5, "lang": {"x": 0.6, "y": 0.3}, "topic": 0.9}
+
+    def shares(place, target):
+        found = Counter()
+        for key, n in tokens.items():
+            found[key[place]] += n
+        if isinstance(target, dict):
+            rest = sum(n for value, n in found.items() if value not in target)
+            return {v: target.get(v, (1 - sum(target.values())) * n / (rest or 1)) for v, n in found.items()}
+        return {v: n**target / sum(m**target for m in found.values()) for v, n in found.items()}
+
+    wanted = [shares(place, target) for place, target in enumerate(targets.values())]
+    weights = {key: n / sum(tokens.values()) for key, n in tokens.items()}
+    for _ in range(mixing.MOST_SWEEPS):
+        for place, share in enumerate(wanted):
+            now = Counter()
+            for key, weight in weights.items():
+                now[key[place]] += weight
+            weights = {key: w * share[key[place]] / now[key[place]] for key, w in weights.items()}
+    cells = spark.createDataFrame([(*key, n) for key, n in tokens.items()], "source string, lang string, topic string, tokens long")
+    found = {(r.source, r.lang, r.topic): r.weight for r in mixing.lifted(cells, targets).collect()}
+    assert found.keys() == weights.keys()
+    assert all(abs(found[key] - weight) < 1e-4 for key, weight in weights.items())
+
+
 def test_stray_values_leave_the_sampling_rate_alone(spark):
     texts = ["word " * 200] * 3000
     columns = {"source": ["a", "a", "b"], "lang": ["en", "en", "en", "de"]}
