@@ -49,7 +49,7 @@ def stream_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_windowed_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _paths(spark, "windowed-counts")
     rev_stream.start_windowed_counts(_reviews(spark, folder), out, ckpt, available_now=True).awaitTermination()
-    return _read(spark, out, "window_start timestamp, window_end timestamp, reviews bigint")
+    return _read(spark, out, "window_start timestamp, window_end timestamp, reviews bigint, batch_id int").drop("batch_id")
 
 
 def stream_user_rating_in_place(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,18 +62,27 @@ def start_windowed_counts(
 ) -> StreamingQuery:
     """Hourly counts by writing time; an hour closes once ``lateness`` has passed after it.
 
-    A review that is loaded after its hour has closed is dropped.  Lateness is
-    judged by the review's own load time, so the counts do not depend on how the
-    rows are divided into batches.  Hours that are still open are in the table too.
+    A closed hour is written once and never changes, and its state is dropped.  Hours still open
+    are not in the table yet.  A review that is loaded after its hour has closed is not counted.
+    Lateness is judged by the review's own load time, so the counts do not depend on how the rows are
+    divided into batches, as long as loads arrive in order or less than a window apart.
     """
-    hours = reviews.select(F.window("posted_at", window).alias("w"), "loaded_at")
+    # The window on top of the lateness leaves room for reviews loaded just before their hour closes.
+    slack = f"{lateness} {window}"
+    in_time = F.col("loaded_at") <= F.window("posted_at", window)["end"] + F.expr(f"INTERVAL {lateness}")
     counts = (
-        hours.where(F.col("loaded_at") <= F.col("w.end") + F.expr(f"INTERVAL {lateness}"))
-        .groupBy("w")
+        reviews.select("posted_at", "loaded_at", in_time.alias("in_time"))
+        .withWatermark("posted_at", slack)
+        .where("in_time")
+        .groupBy(F.window("posted_at", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("reviews"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reviews")
     )
-    return _start(counts, "complete", _overwrite(output), checkpoint, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(counts, "append", write, checkpoint, available_now)
 
 
 def start_user_rating_in_place(

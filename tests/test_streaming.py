@@ -99,10 +99,13 @@ def test_late_reviews_are_dropped_however_they_are_batched(spark, scratch, in_on
     rows.append(("just in time", "u", "b", "4", T0, T0 + 3 * hour))
     rows.append(("late", "u", "b", "4", T0, T0 + 3 * hour + dt.timedelta(minutes=15)))
     rows.append(("undated", "u", "b", "4", None, T0))
-    for i, part in enumerate([rows] if in_one_batch else [rows[:4], rows[7:], rows[4:7]]):
+    rows.append(("closes the others", "u", "b", "4", T0 + 9 * hour, T0 + 9 * hour))
+    for i, part in enumerate([rows] if in_one_batch else [rows[:4], rows[7:9], rows[4:7] + rows[9:]]):
         _batch(spark, part).coalesce(1).write.parquet(os.path.join(source, f"load={i}"))
     rs.start_windowed_counts(
         rs.review_stream(spark, source, files_per_trigger=1), out, ckpt, lateness="2 hours", available_now=True
     ).awaitTermination()
-    got = {r.window_start: r.reviews for r in spark.read.parquet(out).collect()}
+    found = spark.read.parquet(out).collect()
+    got = {r.window_start: r.reviews for r in found}
+    assert len(got) == len(found)  # an hour is written once
     assert got == {T0: 2} | {T0 + i * hour: 1 for i in range(1, 6)}
