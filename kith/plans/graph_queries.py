@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kith.operators import graph, iterative
+from kith.operators.link_prediction import LinkModel, unlinked_pairs
 from kith.operators.mutual import differing_lists
 from kith.operators.reach import second_degree_estimates, widest_reach as _widest_reach
 from kith.operators.similar_sets import similar_sets
 from kith.operators.topk import top_k, top_k_per_group
 from kith.operators.two_steps import TwoSteps
 from kith.plans import inputs
+from kith.session import cut_lineage
 from kith.sources.adjacency import PARSED, parse_adjacency
 from kith.sources.tables import read_table, table_path
 from kith.sources.text import read_lines
@@ -267,14 +269,14 @@ def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame
     return iterative.label_propagation(inputs.graph_edges(spark, folder))
 
 
-def _circle_edges(spark: SparkSession, folder: str) -> DataFrame:
+def circle_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Edges of the second friend network, whose users sit in circles."""
     return graph.undirected_edges(parse_adjacency(read_table(spark, folder, "circle_lines", "line")))
 
 
 def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
     """The circles among each user's friends, in the second friend network."""
-    return iterative.friend_circles(_circle_edges(spark, folder))
+    return iterative.friend_circles(circle_edges(spark, folder))
 
 
 def second_degree_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,11 +296,17 @@ def widest_reach(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def similar_users(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Pairs ``(user1, user2, similarity)`` with much the same friends, in the second friend network."""
-    friends = graph.both_directions(_circle_edges(spark, folder))
+    friends = graph.both_directions(circle_edges(spark, folder))
     pairs = similar_sets(friends.select(F.col("src").alias("owner"), F.col("dst").alias("element")), threshold)
     return pairs.select(F.col("owner1").alias("user1"), F.col("owner2").alias("user2"), "similarity")
 
 
+def likely_friendships(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlinked users of the second friend network with a common friend, and the chance that they are friends."""
+    edges = cut_lineage(circle_edges(spark, folder))
+    return LinkModel(edges).scores(unlinked_pairs(edges))
+
+
 def friend_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """People you may know: each user's k non-friends with the most shared friends."""
     return TwoSteps(inputs.graph_edges(spark, folder)).recommended(k)
