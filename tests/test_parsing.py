@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from kith.functions.places import category_list, in_place, zip_code
 from kith.functions.ratings import parse_stars
-from kith.functions.text import split_fields
+from kith.functions.text import all_ids, split_fields
 from kith.sources.adjacency import classify_adjacency_lines
 
 # Each line with the expected (status, user_id, friends).
@@ -70,3 +70,12 @@ def test_ids_before_line_breaks_are_rejected(spark):
     lines = spark.createDataFrame([("5\t1,2\n",), ("5\r\t1",), ("5\t1\r",), ("5\t1,2",)], "line string")
     status = {r.line: r.status for r in classify_adjacency_lines(lines).collect()}
     assert status == {"5\t1,2\n": "rejected", "5\r\t1": "rejected", "5\t1\r": "rejected", "5\t1,2": "parsed"}
+
+
+def test_lists_of_any_length(spark):
+    ids = ",".join(map(str, range(100_000)))
+    lines = spark.createDataFrame([(f"7\t{ids}",), (f"8\t{ids},x",), (f"9\t{ids},,1",)], "line string")
+    got = [(r.status, r.n) for r in classify_adjacency_lines(lines).selectExpr("status", "size(friends) n").collect()]
+    assert [status for status, _ in got] == ["parsed", "rejected", "rejected"] and got[0][1] == 100_000
+    lists = spark.createDataFrame([(ids,), (ids + ",x",)], "s string")
+    assert [r[0] for r in lists.select(all_ids(F.split("s", ","), "s")).collect()] == [True, False]
