@@ -26,6 +26,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -45,6 +46,9 @@ BYTES_PER_RUN = 8 << 20
 # Text whose phrases make up one shard.
 BYTES_PER_SHARD = 16 << 20
 
+# Arrays that a worker has mapped at a time; Linux allows a process some 65,000.
+MOST_MAPPED = 50_000
+
 ORDER = 3
 
 # The code of figures that are told elsewhere.
@@ -243,9 +247,21 @@ def store_hashed(folder: str, name: str, shard: int, hashes: np.ndarray, figures
     _save(folder, f"{name}.figures", shard, figures[first[by_size]])
 
 
-@lru_cache(maxsize=20_000)
+@lru_cache(maxsize=MOST_MAPPED)
 def _mapped(path: str) -> np.ndarray | None:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    """A stored array, mapped into memory without keeping its file open.
+
+    A large model has more arrays than a process may have open files.
+    """
+    if not os.path.exists(path):
+        return None
+    with open(path, "rb") as file:
+        np.lib.format.read_magic(file)
+        shape, by_column, dtype = np.lib.format.read_array_header_1_0(file)
+        start = file.tell()
+    with pa.memory_map(path) as file:
+        data = file.read_buffer()
+    return np.ndarray(shape, dtype, data, start, order="F" if by_column else "C")
 
 
 class Arrays:

@@ -1,6 +1,7 @@
 """The language model against plain counts, on texts made up for the test."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -63,3 +64,14 @@ def test_a_model_of_no_texts_scores_all_the_same(spark):
     model = language_model.fit(spark.createDataFrame([], "text string"))
     row = language_model.score(model, spark.createDataFrame([(1, "a b")], "doc_id int, text string")).first()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0.0)
+
+
+def test_a_model_of_many_arrays_needs_few_open_files(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BYTES_PER_SHARD", 300)
+    texts = [" ".join(random.Random(i).choices("abcdefghijklmnop", k=20)) for i in range(200)]
+    model = language_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    language_model._mapped.cache_clear()
+    opened = len(os.listdir("/proc/self/fd"))
+    language_model.score_batch(model, language_model.Arrays(model), [t.encode() for t in texts], language_model.WordHashes())
+    assert language_model._mapped.cache_info().currsize > 200
+    assert len(os.listdir("/proc/self/fd")) < opened + 50
