@@ -1,12 +1,14 @@
 """Approximate and sampling queries over reviews.
 
 Sketch sizes are chosen so that the stated error bounds hold with a wide
-margin: HyperLogLog++ at 1% relative standard deviation (2^14 registers, about
+margin: HyperLogLog at 1% relative standard deviation (2^14 registers, about
 0.8% in practice) and percentile summaries at 1/10000 rank error.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,16 @@ from kith.plans import inputs
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per business: estimated number of distinct non-null reviewers."""
+    """Per business: estimated number of distinct non-null reviewers.
+
+    A sketch grows with its reviewers up to a fixed size, and a task holds few of
+    them at a time, so its memory does not grow with the number of businesses.
+    """
     r = inputs.reviews(spark, folder, "business_id", "user_id")
-    return r.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd=rsd).cast("double").alias("estimate")
-    )
+    # 2^p registers have a relative error of about 1.04 / sqrt(2^p).
+    precision = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    reviewers = F.hll_sketch_agg("user_id", F.lit(precision))
+    return r.groupBy("business_id").agg(F.hll_sketch_estimate(reviewers).cast("double").alias("estimate"))
 
 
 def approx_star_median(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
