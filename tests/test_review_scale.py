@@ -4,6 +4,7 @@ import contextlib
 import io
 from datetime import datetime
 
+from kith.operators.history import review_versions
 from kith.plans.approximate import approx_distinct_reviewers
 
 SCHEMA = "review_id string, user_id string, business_id string, stars string, posted_at timestamp, loaded_at timestamp"
@@ -22,3 +23,11 @@ def test_sketches_of_reviewers_start_small(spark, scratch):
     found = approx_distinct_reviewers(spark, scratch)
     assert {r.business_id: r.estimate for r in found.collect()} == {"few": 7.0, "nobody": 0.0}
     assert "ObjectHashAggregate" in _plan(found)  # plain hash aggregates hold a full-size sketch per business
+
+
+def test_deliveries_are_brought_together_once(spark):
+    day = [datetime(2020, 1, n) for n in (1, 2, 3)]
+    rows = [("a", "u", "b", stars, day[0], at) for stars, at in zip(("4", "4", "5"), day)]
+    versions = review_versions(spark.createDataFrame(rows * 2, SCHEMA))
+    assert [(r.version, r.stars, r.valid_to) for r in versions.orderBy("version").collect()] == [(1, "4", day[2]), (2, "5", None)]
+    assert _plan(versions).count("Exchange") == 1
