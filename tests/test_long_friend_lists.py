@@ -24,6 +24,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.closest_friends_per_user, FRIENDS + 5),
     (graph_queries.component_sizes, 1),
     (graph_queries.clustering_coefficients, FRIENDS + 1),
+    (graph_queries.connected_components, FRIENDS + 1),
 ])
 def test_rows_with_a_long_friend_list(spark, tables, query, rows):
     assert query(spark, tables).count() == rows
