@@ -28,6 +28,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.degree_distribution, 3),
     (graph_queries.friend_list_conflicts, 1),
     (graph_queries.friend_pairs, FRIENDS + 1),
+    (graph_queries.friends_without_profiles, FRIENDS),
 ])
 def test_rows_with_a_long_friend_list(spark, tables, query, rows):
     assert query(spark, tables).count() == rows
