@@ -35,6 +35,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.members_without_friends, 1),
     (graph_queries.mutual_count_histogram, 2),
     (graph_queries.one_sided_friendships, FRIENDS),
+    (graph_queries.mutual_friend_sets, FRIENDS + 1),
 ])
 def test_rows_with_a_long_friend_list(spark, tables, query, rows):
     assert query(spark, tables).count() == rows
