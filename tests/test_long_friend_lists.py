@@ -2,7 +2,7 @@
 
 import pytest
 
-from kith.plans import graph_queries
+from kith.plans import graph_queries, mutual_queries
 
 FRIENDS = 20_000
 
@@ -36,6 +36,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.mutual_count_histogram, 2),
     (graph_queries.one_sided_friendships, FRIENDS),
     (graph_queries.mutual_friend_sets, FRIENDS + 1),
+    (mutual_queries.mutual_friends_paired, 2),
 ])
 def test_rows_with_a_long_friend_list(spark, tables, query, rows):
     assert query(spark, tables).count() == rows
