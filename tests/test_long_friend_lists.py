@@ -37,6 +37,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.one_sided_friendships, FRIENDS),
     (graph_queries.mutual_friend_sets, FRIENDS + 1),
     (mutual_queries.mutual_friends_paired, 2),
+    (mutual_queries.mutual_friends_all, FRIENDS + 1),
 ])
 def test_rows_with_a_long_friend_list(spark, tables, query, rows):
     assert query(spark, tables).count() == rows
