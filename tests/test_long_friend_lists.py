@@ -28,6 +28,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.degree_distribution, 3),
     (graph_queries.friend_list_conflicts, 1),
     (graph_queries.friend_pairs, FRIENDS + 1),
+    (graph_queries.friend_recommendations, 10 * FRIENDS),
     (graph_queries.friends_without_profiles, FRIENDS),
     (graph_queries.hops_from_user, FRIENDS + 1),
     (graph_queries.jaccard_top_pairs, 100),
