@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kith.functions.ratings import parse_stars
 from kith.plans import inputs
-from kith.session import cut_lineage
+from kith.session import Rounds, cut_lineage
 
 
 def training_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,18 +96,20 @@ def factor_predictions(
     again is kept from the factors to learn how far to trust them: they are scaled by
     the weight that fits those pairs best, which is near 0 where ratings have no
     structure beyond the offsets.  The shares go by a hash of the pair, so every
-    branch of the plan and every retried task sees the same split.
+    branch of the plan and every retried task sees the same split.  The ratings are read
+    once and kept as compact tables in the shared work folder.
     """
+    kept = Rounds(ratings.sparkSession, "ratings")
     draw = F.pmod(F.xxhash64("user_id", "business_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    pairs = ratings.groupBy("user_id", "business_id").agg(F.avg("r").alias("stars"))
+    pairs = kept.keep(ratings.groupBy("user_id", "business_id").agg(F.avg("r").alias("stars")))
     split = pairs.withColumn(
         "part", F.when(draw < holdout, "held out").when(draw < 2 * holdout, "weight").otherwise("factors")
     )
     train = split.where("part != 'held out'").select("user_id", "business_id", F.col("stars").alias("r"))
-    data = cut_lineage(
-        with_baseline(split, *baseline_offsets(train))
+    data = kept.keep(
+        # Joins by the same id follow each other, so the pairs are shuffled once for each.
+        with_baseline(split.join(_numbered(pairs, "business_id"), "business_id"), *baseline_offsets(train))
         .join(_numbered(pairs, "user_id"), "user_id")
-        .join(_numbered(pairs, "business_id"), "business_id")
         .withColumn("residual", F.col("stars") - F.col("baseline"))
     )
     als = ALS(

@@ -29,3 +29,16 @@ def test_factors_do_no_harm_without_structure(spark, medium):
     model, offsets, n = _held_out_errors(factor_predictions(ratings))
     assert n > 100
     assert model < 1.001 * offsets
+
+
+def test_ratings_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(f"u{i % 9}", f"b{i % 7}", float(1 + i % 5)) for i in range(60)]
+    ratings = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "user_id string, business_id string, r double")
+    assert factor_predictions(ratings).count() == 60
+    assert read.value == len(rows)
