@@ -27,6 +27,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -62,21 +63,23 @@ class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        self[word] = value = xxhash.xxh64_intdigest(word or b" ")
         return value
 
 
-def token_hashes(texts: list[bytes | None], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, end to end, and where each text begins.
+def tokens_of(texts: list[bytes | None], known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different tokens in order, which of them each token is, and where each text begins.
 
-    A-Z are lower-cased, words split at ASCII white space, and each text gets one end.
+    A-Z are lower-cased, words split at ASCII white space, and each text gets one end: the
+    empty word after the space that is put behind it.
     """
-    parts = []
-    for text in texts:
-        words = (text or b"").lower().split()
-        parts += [np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), np.array([END])]
-    lengths = np.array([len(a) + 1 for a in parts[::2]], dtype=np.int64)
-    return np.concatenate(parts), np.cumsum(lengths) - lengths
+    stripped = ((text or b"").lower().strip() for text in texts)
+    ended = pa.array([text and text + b" " for text in stripped], pa.binary()).view(pa.string())
+    split = pc.ascii_split_whitespace(ended)
+    tokens, lengths = split.flatten().dictionary_encode(), split.value_lengths().to_numpy().astype(np.int64)
+    words = tokens.dictionary.view(pa.binary()).to_pylist()
+    hashes, place = np.unique(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), return_inverse=True)
+    return hashes, place[tokens.indices.to_numpy()], np.cumsum(lengths) - lengths
 
 
 def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,13 +167,23 @@ class KneserNey:
         return (contexts >> np.uint64(63 - self.shard_bits) >> np.uint64(1)).astype(np.int64)
 
 
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two numbers below 2**32 in one."""
+    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+
+
 def distinct(columns: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
     """Different phrases in order, given as one column of numbers per word, with their counts added up."""
     state, known = columns[0], []
     for column in columns[1:]:
-        keys, state = np.unique(state.astype(np.uint64) << np.uint64(32) | column.astype(np.uint64), return_inverse=True)
+        keys = joined(state, column)
+        if counts is None and len(known) == len(columns) - 2:
+            keys, counts = np.unique(keys, return_counts=True)
+        else:
+            keys, state = np.unique(keys, return_inverse=True)
+            if len(known) == len(columns) - 2:
+                counts = np.bincount(state, counts, len(keys)).astype(np.int64)
         known.append(keys)
-    counts = np.bincount(state, counts, len(known[-1])).astype(np.int64)
     words, at = [], np.arange(len(known[-1]))
     for keys in reversed(known):
         words.append(keys[at] & np.uint64(0xFFFFFFFF))
@@ -203,7 +216,7 @@ def phrase_rows(model: KneserNey, columns: list[np.ndarray], counts: np.ndarray)
         shard = model.shard_of(context_of(columns[:-1]))
     else:
         shard = np.searchsorted(model.number_borders(), columns[0], side="right") - 1
-    order, pack = np.argsort(shard, kind="stable"), zstandard.ZstdCompressor(level=1).compress
+    order, pack = np.argsort(smallest(shard), kind="stable"), zstandard.ZstdCompressor(level=1).compress
     cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
     rows = []
     for own in np.split(order, cuts[1:]) if len(order) else []:
@@ -299,17 +312,15 @@ class Arrays:
         """The figures stored under each hash, zeros where there are none; ``shards`` says which to seek where."""
         out = np.zeros((len(hashes), width), np.int64)
         for i, own in shards:
-            if (starts := self.shard(f"{name}.start", i)) is None:
+            if (starts := self.shard(f"{name}.start", i)) is None or not starts[-1]:
                 continue
             bits, stored, sought = np.uint64((len(starts) - 1).bit_length() - 1), self.shard(f"{name}.hash", i), hashes[own]
             bucket, rest = (sought >> (np.uint64(64) - bits)).astype(np.int64), (sought << bits >> np.uint64(32)).astype(np.uint32)
             low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
-            high, last = end, len(stored) - 1
-            while (unsure := low < high).any():
-                middle = (low + high) >> 1
-                below = unsure & (stored[np.minimum(middle, last)] < rest)
-                low, high = np.where(below, middle + 1, low), np.where(unsure & ~below, middle, high)
-            hit = np.flatnonzero((low < end) & (stored[np.minimum(low, last)] == rest))
+            for step in 1 << np.arange(int((end - low).max()).bit_length())[::-1]:
+                at = low + (step - 1)  # all before it are smaller if it is
+                low += step * ((stored.take(at, mode="clip") < rest) & (at < end))
+            hit = np.flatnonzero((low < end) & (stored.take(low, mode="clip") == rest))
             code = self.shard(f"{name}.code", i)[low[hit]].astype(np.int64)
             elsewhere = np.flatnonzero(code == RARE)
             rare, codes = self.shard(f"{name}.rare", i)
@@ -353,7 +364,8 @@ def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> Knes
     def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            found = [np.unique(token_hashes(list(run["text"]), known)[0], return_counts=True) for run in runs([batch])]
+            tokens = (tokens_of(list(run["text"]), known) for run in runs([batch]))
+            found = [(hashes, np.bincount(at)) for hashes, at, _ in tokens]
             if found:
                 yield shard_rows(*summed(*map(np.concatenate, zip(*found))), model.hash_borders())
 
@@ -377,9 +389,8 @@ def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> Knes
         known, arrays = WordHashes(), Arrays(model)
         end = int(arrays.words(np.array([END]))[0][0])
         for run in runs(batches):
-            hashes, starts = token_hashes(list(run["text"]), known)
-            different, at = np.unique(hashes, return_inverse=True)
-            yield phrase_rows(model, *distinct(with_contexts(arrays.words(different)[0][at], starts, end, order)))
+            hashes, at, starts = tokens_of(list(run["text"]), known)
+            yield phrase_rows(model, *distinct(with_contexts(arrays.words(hashes)[0][at], starts, end, order)))
 
     def store_phrases(group: pd.DataFrame, length: int) -> pd.DataFrame:
         """Stores a shard's phrases and contexts; returns the phrases without their first words."""
@@ -428,41 +439,54 @@ def fit(texts: DataFrame, order: int = ORDER, folder: str | None = None) -> Knes
     return model
 
 
-def chances(model: KneserNey, arrays: Arrays, columns: list[np.ndarray]) -> np.ndarray:
-    """The probability of each word in the last column after those before it."""
-    before, off = arrays.preceded(columns[-1]), model.discounts
+def by_shard(shard: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each shard with the places where it stands."""
+    order = np.argsort(smallest(shard), kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
+    return [(int(shard[own[0]]), own) for own in parts]
+
+
+def chances(model: KneserNey, arrays: Arrays, numbers: np.ndarray, at: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
+    """The probability of each token after those before it.
+
+    ``numbers`` are those of the different words, ``at`` says which of them each token is, and ``end``
+    which is the end.  All but the longest phrases are sought once, however often they occur.
+    """
+    before, off = arrays.preceded(numbers), model.discounts
     chance = (before - off[1][np.minimum(before, 3).astype(int)]) / model.pairs + model.left_for_unseen / (model.words + 1)
+    chance, phrase, ends, hashes = chance[at], at, end, context_of([numbers])
     for length in range(2, model.order + 1):
-        contexts = context_of(columns[-length:-1])
-        shard = model.shard_of(contexts)
-        order = np.argsort(shard, kind="stable")
-        parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
-        shards = [(int(shard[own[0]]), own) for own in parts]
-        sums = arrays.figures(f"context{length}", 4, shards, contexts)
+        context, shard = _before(phrase, starts, ends), model.shard_of(hashes)
+        sums = arrays.figures(f"context{length}", 4, by_shard(shard), hashes)
         if length > 2:
-            sums[(sums[:, 0] == 0) & np.roll(counts > 0, 1)] = (1, 1, 0, 0)
-        counts = arrays.figures(f"phrase{length}", 1, shards, mixed(contexts, columns[-1]))[:, 0]
-        longer = (counts - off[length][np.minimum(counts, 3)] + (sums[:, 1:] @ off[length][1:]) * chance) / np.maximum(sums[:, 0], 1)
-        chance = np.where(sums[:, 0] > 0, longer, chance)
+            sums[(sums[:, 0] == 0) & (counts > 0)] = (1, 1, 0, 0)
+        if length < model.order:
+            different, phrase = np.unique(np.append(joined(context, at), joined(np.array([ends]), np.array([end]))), return_inverse=True)
+            phrase, ends = phrase[:-1], phrase[-1]
+            first, last = (different >> np.uint64(32)).astype(np.int64), (different & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        else:
+            phrase, first, last = slice(None), context, at
+        hashes = mixed(hashes[first], numbers[last])
+        counts = arrays.figures(f"phrase{length}", 1, by_shard(shard[first]), hashes)[:, 0]
+        known, left = sums[context, 0], sums[:, 1:] @ off[length][1:]
+        longer = ((counts - off[length][np.minimum(counts, 3)])[phrase] + left[context] * chance) / np.maximum(known, 1)
+        chance = np.where(known > 0, longer, chance)
     return chance
 
 
 def score_batch(model: KneserNey, arrays: Arrays, texts: list[bytes | None], known: WordHashes) -> pd.DataFrame:
     """Sums over each text's tokens; see ``score``."""
-    hashes, starts = token_hashes(texts, known)
-    n_tokens = np.diff(np.append(starts, len(hashes)))
-    different, place = np.unique(np.append(hashes, END), return_inverse=True)
-    numbers, counts = arrays.words(different)
+    hashes, at, starts = tokens_of(texts, known)
+    numbers, counts = arrays.words(hashes)
     base = np.log10((counts + 1) / (model.tokens + model.words + 1))
-    end, place = numbers[place[-1]], place[:-1]
     if model.words:
-        chance = chances(model, arrays, with_contexts(numbers[place], starts, end, model.order))
+        chance = chances(model, arrays, numbers, at, starts, int(np.searchsorted(hashes, END)))
     else:
-        chance = np.ones(len(place))
+        chance = np.ones(len(at))
     return pd.DataFrame({
-        "n_tokens": n_tokens,
-        "n_known": np.add.reduceat((counts[place] > 0).astype(np.int64), starts),
-        "base_score": np.add.reduceat(base[place], starts),
+        "n_tokens": np.diff(np.append(starts, len(at))),
+        "n_known": np.add.reduceat((counts > 0).astype(np.int64)[at], starts),
+        "base_score": np.add.reduceat(base[at], starts),
         "score": np.add.reduceat(np.log10(chance), starts),
     })
 

@@ -75,3 +75,25 @@ def test_a_model_of_many_arrays_needs_few_open_files(spark, monkeypatch):
     language_model.score_batch(model, language_model.Arrays(model), [t.encode() for t in texts], language_model.WordHashes())
     assert language_model._mapped.cache_info().currsize > 200
     assert len(os.listdir("/proc/self/fd")) < opened + 50
+
+
+def test_phrases_that_occur_often_are_sought_once(spark, monkeypatch):
+    text = " ".join(random.Random(1).choices("abcd", k=5_000))
+    model = language_model.fit(spark.createDataFrame([(text,)], "text string"))
+    sought, figures = Counter(), language_model.Arrays.figures
+
+    def counted(arrays, name, width, shards, hashes):
+        sought[name] += len(hashes)
+        return figures(arrays, name, width, shards, hashes)
+
+    monkeypatch.setattr(language_model.Arrays, "figures", counted)
+    language_model.score_batch(model, language_model.Arrays(model), [text.encode()], language_model.WordHashes())
+    assert max(sought["context2"], sought["phrase2"], sought["context3"]) < 40
+
+
+def test_words_end_at_ascii_white_space_only():
+    texts = [b" A\x1cb\x0b\xc3\x80 a\x1cB\r\n", b"", None, b" \t ", "x\u00a0y".encode()]
+    hashes, at, starts = language_model.tokens_of(texts, language_model.WordHashes())
+    words = [b"a\x1cb", b"\xc3\x80", b"a\x1cb", b" ", b" ", b" ", b" ", "x\u00a0y".encode(), b" "]
+    assert hashes[at].tolist() == [language_model.xxhash.xxh64_intdigest(word) for word in words]
+    assert starts.tolist() == [0, 4, 5, 6, 7]
