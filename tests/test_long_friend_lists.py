@@ -13,7 +13,8 @@ def tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("long-list"))
     everyone = ",".join(str(i) for i in range(2, FRIENDS + 2))
     lines = [(f"1\t{everyone}",), ("1\t2",), ("2\t1,3",)]
-    spark.createDataFrame(lines, "line string").write.parquet(f"{folder}/friend_lines.parquet")
+    for network in ("friend_lines", "circle_lines"):
+        spark.createDataFrame(lines, "line string").write.parquet(f"{folder}/{network}.parquet")
     members = [(0, "A", "B", "C"), (1, "D", "E", "F")]
     spark.createDataFrame(members, "user_id long, firstname string, lastname string, address string").write.parquet(f"{folder}/members.parquet")
     return folder
@@ -26,6 +27,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.clustering_coefficients, FRIENDS + 1),
     (graph_queries.connected_components, FRIENDS + 1),
     (graph_queries.degree_distribution, 3),
+    (graph_queries.friend_circles, 2 * (FRIENDS + 1)),
     (graph_queries.friend_list_conflicts, 1),
     (graph_queries.friend_pairs, FRIENDS + 1),
     (graph_queries.friend_recommendations, 10 * FRIENDS),
