@@ -35,6 +35,7 @@ def tables(spark, tmp_path_factory):
     (graph_queries.hops_from_user, FRIENDS + 1),
     (graph_queries.jaccard_top_pairs, 100),
     (graph_queries.k_core_numbers, FRIENDS + 1),
+    (graph_queries.label_propagation_communities, FRIENDS + 1),
     (graph_queries.members_without_friends, 1),
     (graph_queries.mutual_count_histogram, 2),
     (graph_queries.one_sided_friendships, FRIENDS),
